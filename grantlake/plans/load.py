@@ -70,21 +70,35 @@ def inventor_first_rows(inventor_feed: DataFrame) -> DataFrame:
     """
     rows = inventor_feed.filter(valid_key("inventor_id"))
     first = first_row_by_key(
-        rows, ["inventor_id"], ["disambig_inventor_name_first", "disambig_inventor_name_last"]
+        rows, ["inventor_id"], ["disambig_inventor_name_first", "disambig_inventor_name_last", "location_id"]
     )
     return first.select(
         "inventor_id",
         "line_no",
         full_name("disambig_inventor_name_first", "disambig_inventor_name_last").alias("name"),
+        "location_id",
     )
 
 
-def load_inventors(inventor_feed: DataFrame, country: Column | None = None) -> DataFrame:
-    """``inventors``: one row per valid inventor id whose first-row name fits."""
-    first = inventor_first_rows(inventor_feed)
-    return first.filter(F.length("name") <= MAX_NAME_LENGTH).select(
-        "inventor_id", "name", (country if country is not None else F.lit("")).alias("country")
-    )
+def location_countries(location_feed: DataFrame) -> DataFrame:
+    """(location_id, country): the country of each place's first feed row."""
+    first = first_row_by_key(location_feed.filter(F.col("location_id").isNotNull()), ["location_id"], ["disambig_country"])
+    return first.select("location_id", F.col("disambig_country").alias("country"))
+
+
+def load_inventors(inventor_feed: DataFrame, location_feed: DataFrame | None = None) -> DataFrame:
+    """``inventors``: one row per valid inventor id whose first-row name fits.
+
+    ``country`` is blank by default. Given ``location_feed``, it is the country
+    of the place named on the inventor's first row (null when that place is
+    missing, unknown or has no country). The place table is joined without a
+    hint, so Spark broadcasts it only when its measured size allows.
+    """
+    first = inventor_first_rows(inventor_feed).filter(F.length("name") <= MAX_NAME_LENGTH)
+    if location_feed is None:
+        return first.select("inventor_id", "name", F.lit("").alias("country"))
+    places = location_countries(location_feed)
+    return first.join(places, "location_id", "left").select("inventor_id", "name", "country")
 
 
 # -------------------------------------------------------------- companies
@@ -156,12 +170,16 @@ def load_patent_companies(
 # ------------------------------------------------------------------ model
 
 
-def build_model(feeds: Feeds, *, detect_skew: bool = True, inventor_country: Column | None = None) -> Model:
-    """The five model tables over ``feeds``, as lazy DataFrames."""
+def build_model(feeds: Feeds, *, detect_skew: bool = True, country_from_locations: bool = False) -> Model:
+    """The five model tables over ``feeds``, as lazy DataFrames.
+
+    With ``country_from_locations`` the inventors' country comes from the
+    location feed (which ``feeds`` must then carry) instead of the blank default.
+    """
     hot_inv = detect_hot_keys(feeds.inventors, "inventor_id") if detect_skew else ()
     hot_com = detect_hot_keys(feeds.assignees, "assignee_id") if detect_skew else ()
     patents = load_patents(feeds.patents)
-    inventors = load_inventors(feeds.inventors, inventor_country)
+    inventors = load_inventors(feeds.inventors, feeds.locations if country_from_locations else None)
     companies = load_companies(feeds.assignees)
     return Model(
         patents=patents,
@@ -174,9 +192,12 @@ def build_model(feeds: Feeds, *, detect_skew: bool = True, inventor_country: Col
     )
 
 
-def model_from_feeds(spark: SparkSession, feeds_dir: str, **read_options) -> Model:
+def model_from_feeds(
+    spark: SparkSession, feeds_dir: str, *, country_from_locations: bool = False, **read_options
+) -> Model:
     """Read the feeds in ``feeds_dir`` and build the model over them."""
-    return build_model(read_feeds(spark, feeds_dir, **read_options))
+    feeds = read_feeds(spark, feeds_dir, with_locations=country_from_locations, **read_options)
+    return build_model(feeds, country_from_locations=country_from_locations)
 
 
 # ---------------------------------------------------------------- rejects

@@ -43,11 +43,18 @@ patents AS (
                        THEN CAST(try_strptime(patent_date, '%Y-%m-%d') AS DATE) END AS filing_date
         FROM pfirst)),
 ifirst AS (
-  SELECT inventor_id, line_no,
+  SELECT inventor_id, line_no, location_id,
          concat_ws(' ', disambig_inventor_name_first, disambig_inventor_name_last) AS name
   FROM (SELECT *, row_number() OVER (PARTITION BY inventor_id ORDER BY line_no) AS rn
         FROM inf WHERE inventor_id IS NOT NULL AND length(inventor_id) <= 100) WHERE rn = 1),
 inventors AS (SELECT inventor_id, name, '' AS country FROM ifirst WHERE length(name) <= 255),
+lfirst AS (
+  SELECT location_id, disambig_country AS country FROM (
+    SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY line_no) AS rn
+    FROM lf WHERE location_id IS NOT NULL) WHERE rn = 1),
+located AS (
+  SELECT i.inventor_id, l.country FROM ifirst i LEFT JOIN lfirst l ON l.location_id = i.location_id
+  WHERE length(i.name) <= 255),
 cfirst AS (
   SELECT assignee_id AS company_id, line_no, coalesce(raw_assignee_organization, '') AS name
   FROM (SELECT *, row_number() OVER (PARTITION BY assignee_id ORDER BY line_no) AS rn

@@ -10,10 +10,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlake.plans import analytics
-from grantlake.plans.load import load_companies, load_inventors, load_patents, model_from_feeds, quarantine_rejects
-from grantlake.plans.load import build_model
-from grantlake.sources.feeds import PATENT_FEED, clean_feed, read_feed, read_feeds
+from grantlake.plans import analytics, audit, entities, geography, trends
+from grantlake.plans.load import (
+    build_model,
+    load_companies,
+    load_inventors,
+    load_patents,
+    model_from_feeds,
+    quarantine_rejects,
+)
+from grantlake.sources.feeds import (
+    ASSIGNEE_FEED,
+    INVENTOR_FEED,
+    LOCATION_FEED,
+    PATENT_FEED,
+    clean_feed,
+    read_feed,
+    read_feeds,
+)
 
 
 def top_inventors(spark: SparkSession, feeds_dir: str, k: int = 10) -> DataFrame:
@@ -75,3 +89,141 @@ def load_patent_companies_table(spark: SparkSession, feeds_dir: str) -> DataFram
 def quarantine_rejects_table(spark: SparkSession, feeds_dir: str) -> DataFrame:
     feeds = read_feeds(spark, feeds_dir)
     return quarantine_rejects(feeds, build_model(feeds))
+
+
+# ---------------------------------------------------------------- trends
+
+
+def _model(spark: SparkSession, feeds_dir: str):
+    return model_from_feeds(spark, feeds_dir)
+
+
+def _located(spark: SparkSession, feeds_dir: str):
+    return model_from_feeds(spark, feeds_dir, country_from_locations=True)
+
+
+def monthly_grants(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return trends.monthly_grants(_model(spark, feeds_dir))
+
+
+def cumulative_patents_by_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return trends.cumulative_patents_by_year(_model(spark, feeds_dir))
+
+
+def company_yearly_trends(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return trends.company_yearly_trends(_model(spark, feeds_dir))
+
+
+def company_rolling_3yr_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return trends.company_rolling_3yr_counts(_model(spark, feeds_dir))
+
+
+def top_companies_per_year(spark: SparkSession, feeds_dir: str, k: int = 5) -> DataFrame:
+    return trends.top_companies_per_year(_model(spark, feeds_dir), k)
+
+
+def first_time_inventors_per_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return trends.first_time_inventors_per_year(_model(spark, feeds_dir))
+
+
+def patent_type_mix_by_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return trends.patent_type_mix_by_year(read_feeds(spark, feeds_dir).patents)
+
+
+def claims_by_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return trends.claims_by_year(read_feeds(spark, feeds_dir).patents)
+
+
+def late_arrivals(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return trends.late_arrivals(read_feeds(spark, feeds_dir).patents)
+
+
+def release_file_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return trends.release_file_counts(read_feeds(spark, feeds_dir).patents)
+
+
+# ----------------------------------------------------------------- audits
+
+
+def unlinked_patents(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return audit.unlinked_patents(_model(spark, feeds_dir))
+
+
+def orphan_links(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    feeds = read_feeds(spark, feeds_dir)
+    return audit.orphan_links(feeds, build_model(feeds))
+
+
+def conflicting_patent_rows(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return audit.conflicting_patent_rows(read_feed(spark, feeds_dir, PATENT_FEED))
+
+
+def company_name_variants(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return audit.company_name_variants(read_feeds(spark, feeds_dir).assignees)
+
+
+def inventor_name_variants(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return audit.inventor_name_variants(read_feeds(spark, feeds_dir).inventors)
+
+
+def duplicate_feed_rows(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    raw = {name: read_feed(spark, feeds_dir, name) for name in (PATENT_FEED, INVENTOR_FEED, ASSIGNEE_FEED, LOCATION_FEED)}
+    return audit.duplicate_feed_rows(raw)
+
+
+def invalid_dates_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return audit.invalid_dates_report(read_feeds(spark, feeds_dir).patents)
+
+
+def team_size_distribution(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return audit.team_size_distribution(_model(spark, feeds_dir))
+
+
+def assignees_per_patent_distribution(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return audit.assignees_per_patent_distribution(_model(spark, feeds_dir))
+
+
+# --------------------------------------------------------------- entities
+
+
+def ranked_inventors_full(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return entities.ranked_inventors_full(_model(spark, feeds_dir))
+
+
+def ranked_companies(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return entities.ranked_companies(_model(spark, feeds_dir))
+
+
+def inventor_active_span(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return entities.inventor_active_span(_model(spark, feeds_dir))
+
+
+def company_patent_share(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return entities.company_patent_share(_model(spark, feeds_dir))
+
+
+def company_inventor_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return entities.company_inventor_counts(_model(spark, feeds_dir))
+
+
+def inventor_main_company(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return entities.inventor_main_company(_model(spark, feeds_dir))
+
+
+def top_inventors_per_company(spark: SparkSession, feeds_dir: str, k: int = 3) -> DataFrame:
+    return entities.top_inventors_per_company(_model(spark, feeds_dir), k)
+
+
+# -------------------------------------------------------------- geography
+
+
+def top_countries_by_location(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return geography.top_countries_by_location(_located(spark, feeds_dir))
+
+
+def country_yearly_trends(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return geography.country_yearly_trends(_located(spark, feeds_dir))
+
+
+def inventors_per_country_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return geography.inventors_per_country_year(_located(spark, feeds_dir))
