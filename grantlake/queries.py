@@ -8,9 +8,11 @@ model lazily and returns the query's DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlake.plans import analytics, audit, entities, geography, trends
+from grantlake.plans import analytics, approx, audit, entities, geography, network, reports, trends
 from grantlake.plans.load import (
     build_model,
     load_companies,
@@ -227,3 +229,84 @@ def country_yearly_trends(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def inventors_per_country_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return geography.inventors_per_country_year(_located(spark, feeds_dir))
+
+
+# ---------------------------------------------------------------- reports
+
+
+def report_total_patents(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return reports.report_total_patents(analytics.yearly_trends(_model(spark, feeds_dir)))
+
+
+def report_insights(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return reports.report_insights(analytics.cte_analysis(_model(spark, feeds_dir)))
+
+
+def dashboard_kpis(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    model = _model(spark, feeds_dir)
+    return reports.dashboard_kpis(
+        analytics.yearly_trends(model), analytics.top_companies(model, 10), analytics.top_inventors(model, 10)
+    )
+
+
+def growth_direction_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return reports.growth_direction_report(analytics.yearly_trends(_model(spark, feeds_dir)))
+
+
+def report_document(spark: SparkSession, feeds_dir: str, generated_at: str | None = None) -> DataFrame:
+    stamp = generated_at or datetime.now(timezone.utc).replace(tzinfo=None).isoformat(timespec="seconds")
+    return reports.model_report_document(_model(spark, feeds_dir), stamp)
+
+
+# ---------------------------------------------------------------- network
+
+
+def coinventor_pairs(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return network.coinventor_pairs(_model(spark, feeds_dir))
+
+
+def co_assignee_pairs(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return network.co_assignee_pairs(_model(spark, feeds_dir))
+
+
+def inventor_degree(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return network.inventor_degree(_model(spark, feeds_dir))
+
+
+def inventor_components(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return network.inventor_components(_model(spark, feeds_dir))
+
+
+def company_components(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return network.company_components(_model(spark, feeds_dir))
+
+
+def inventor_pagerank(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return network.inventor_pagerank(_model(spark, feeds_dir))
+
+
+def coinventor_hops(spark: SparkSession, feeds_dir: str, start: str | None = None) -> DataFrame:
+    return network.coinventor_hops(_model(spark, feeds_dir), start)
+
+
+# ----------------------------------------------------------------- approx
+
+
+def approx_distinct_inventors_per_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return approx.approx_distinct_inventors_per_year(_model(spark, feeds_dir))
+
+
+def approx_top_companies(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return approx.approx_top_companies(_model(spark, feeds_dir))
+
+
+def approx_team_size_quantiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return approx.approx_team_size_quantiles(_model(spark, feeds_dir))
+
+
+def sample_patents_by_year(spark: SparkSession, feeds_dir: str, n: int = 100, seed: int = 42) -> DataFrame:
+    return approx.sample_patents_by_year(_model(spark, feeds_dir), n, seed)
+
+
+def patent_count_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return approx.patent_count_forecast(_model(spark, feeds_dir))
