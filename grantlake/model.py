@@ -7,7 +7,7 @@ tables whose pairs are unique and whose ends always exist in the entity tables.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
@@ -72,9 +72,34 @@ class Model:
     companies: DataFrame
     patent_inventors: DataFrame
     patent_companies: DataFrame
-    # Keys that hold a large share of link rows; joins on them are split.
-    hot_inventors: tuple[str, ...] = ()
-    hot_companies: tuple[str, ...] = ()
+    # Raw key columns the hot keys are found from (``inventor_id`` and
+    # ``company_id``); None disables hot-key splitting.
+    inventor_keys: DataFrame | None = None
+    company_keys: DataFrame | None = None
+    _hot: dict = field(default_factory=dict, repr=False, compare=False)
+
+    def _hot_keys(self, name: str, source: DataFrame | None, column: str) -> tuple[str, ...]:
+        if source is None:
+            return ()
+        if name not in self._hot:
+            from grantlake.operators.skew import detect_hot_keys
+
+            self._hot[name] = detect_hot_keys(source, column)
+        return self._hot[name]
+
+    @property
+    def hot_inventors(self) -> tuple[str, ...]:
+        """Inventor ids holding a large share of link rows (found once, on demand).
+
+        Joins on inventor id are split on these so a hot key never lands in
+        one task. At most a bounded number of ids (see ``detect_hot_keys``).
+        """
+        return self._hot_keys("inventors", self.inventor_keys, "inventor_id")
+
+    @property
+    def hot_companies(self) -> tuple[str, ...]:
+        """Company ids holding a large share of link rows (found once, on demand)."""
+        return self._hot_keys("companies", self.company_keys, "company_id")
 
     def tables(self) -> dict[str, DataFrame]:
         return {

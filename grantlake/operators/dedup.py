@@ -20,13 +20,20 @@ def first_row_by_key(
     keys: Sequence[str],
     value_cols: Sequence[str],
     order_col: str = "line_no",
+    count_col: str | None = None,
 ) -> DataFrame:
     """One row per ``keys``: the values of the row with the smallest ``order_col``.
 
     ``order_col`` must be unique within a key. The result has the key columns,
-    ``order_col`` (the winning ordinal) and ``value_cols``.
+    ``order_col`` (the winning ordinal) and ``value_cols``, plus the key's row
+    count as ``count_col`` when given (computed in the same aggregation).
     """
-    packed = F.min(F.struct(F.col(order_col), *[F.col(c) for c in value_cols])).alias("_first")
-    return df.groupBy(*keys).agg(packed).select(
-        *keys, F.col(f"_first.{order_col}").alias(order_col), *[F.col(f"_first.{c}").alias(c) for c in value_cols]
+    aggs = [F.min(F.struct(F.col(order_col), *[F.col(c) for c in value_cols])).alias("_first")]
+    if count_col:
+        aggs.append(F.count(F.lit(1)).alias(count_col))
+    return df.groupBy(*keys).agg(*aggs).select(
+        *keys,
+        F.col(f"_first.{order_col}").alias(order_col),
+        *[F.col(f"_first.{c}").alias(c) for c in value_cols],
+        *([count_col] if count_col else []),
     )

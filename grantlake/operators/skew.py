@@ -2,11 +2,13 @@
 
 One key may hold a large share of a table's rows (one inventor on a third of
 all patents). A shuffle join sends every row of a key to one task, so such a
-key would make one task as large as a third of the job. Here the hot keys are
-found first with a one-pass frequent-items sketch over a single column, and
-the join is split: cold keys take an ordinary shuffle join, hot keys join a
-broadcast of the other side's rows for just those keys. The hot-key list is
-bounded by ``1 / support`` entries, so what is broadcast is bounded too.
+key would make one task as large as a third of the job. Here the join is
+split: rows of cold keys take an ordinary shuffle join, rows of hot keys join
+a broadcast of the other side's rows for just those keys.
+
+Hot keys are given either as a small DataFrame (lazy: computed inside the same
+query, e.g. from an aggregate the plan needs anyway) or as a list. Either way
+there are at most ``1 / share`` of them, so what is broadcast is bounded.
 """
 
 from __future__ import annotations
@@ -16,31 +18,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_SUPPORT = 0.005
+DEFAULT_SHARE = 0.001
+
+HotKeys = DataFrame | Sequence[str] | None
+
 
+def hot_keys_from_counts(counts: DataFrame, key: str, count_col: str, share: float = DEFAULT_SHARE) -> DataFrame:
+    """Keys whose ``count_col`` is at least ``share`` of the column total.
+
+    ``counts`` has one row per key. At most ``1 / share`` keys qualify, so the
+    result can always be broadcast.
+    """
+    total = counts.agg(F.sum(count_col).alias("_total"))
+    return (
+        counts.crossJoin(F.broadcast(total))
+        .filter(F.col(count_col) >= F.lit(share) * F.col("_total"))
+        .select(key)
+    )
 
-def detect_hot_keys(df: DataFrame, key: str, support: float = DEFAULT_SUPPORT) -> tuple[str, ...]:
-    """Keys of ``df[key]`` that may hold at least ``support`` of its rows.
+
+def detect_hot_keys(df: DataFrame, key: str, share: float = DEFAULT_SHARE) -> tuple[str, ...]:
+    """Keys of ``df[key]`` that may hold at least ``share`` of its rows (a list).
 
     Uses Spark's one-pass frequent-items algorithm, which returns a superset of
-    the frequent keys with at most ``1 / support`` entries. False positives only
-    send a few extra keys down the broadcast path; results do not change.
+    the frequent keys with at most ``1 / share`` entries. Meant for iterative
+    algorithms that reuse the list many times; false positives only send a
+    few extra keys down the broadcast path.
     """
-    row = df.select(key).filter(F.col(key).isNotNull()).stat.freqItems([key], support).first()
+    row = df.select(key).filter(F.col(key).isNotNull()).stat.freqItems([key], share).first()
     if row is None:
         return ()
-    items = row[0] or []
-    return tuple(sorted(str(k) for k in items if k is not None))
+    return tuple(sorted(str(k) for k in (row[0] or []) if k is not None))
+
+
+def hot_key_list(hot: HotKeys) -> tuple[str, ...]:
+    """Materialise hot keys as a list (bounded by construction)."""
+    if hot is None:
+        return ()
+    if isinstance(hot, DataFrame):
+        return tuple(sorted(r[0] for r in hot.collect() if r[0] is not None))
+    return tuple(hot)
 
 
-def split_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: str,
-    how: str = "inner",
-    hot_keys: Sequence[str] = (),
-) -> DataFrame:
-    """``left.join(right, on, how)`` with the rows of ``hot_keys`` joined by broadcast.
+def split_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner", hot: HotKeys = None) -> DataFrame:
+    """``left.join(right, on, how)`` with the rows of hot keys joined by broadcast.
 
     ``right`` must hold few rows per key (a keyed table or an aggregate), so
     its rows for the hot keys form a bounded broadcast. Supported ``how``:
@@ -48,9 +69,16 @@ def split_join(
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"split_join does not support how={how!r}")
-    if not hot_keys:
+    if hot is None or (not isinstance(hot, DataFrame) and not hot):
         return left.join(right, on, how)
-    hot = F.coalesce(F.col(on).isin(list(hot_keys)), F.lit(False))
-    cold_part = left.filter(~hot).join(right.filter(~hot), on, how)
-    hot_part = left.filter(hot).join(F.broadcast(right.filter(hot)), on, how)
+    if isinstance(hot, DataFrame):
+        keys = F.broadcast(hot.select(on))
+        left_hot, left_cold = left.join(keys, on, "left_semi"), left.join(keys, on, "left_anti")
+        right_hot, right_cold = right.join(keys, on, "left_semi"), right.join(keys, on, "left_anti")
+    else:
+        flag = F.coalesce(F.col(on).isin(list(hot)), F.lit(False))
+        left_hot, left_cold = left.filter(flag), left.filter(~flag)
+        right_hot, right_cold = right.filter(flag), right.filter(~flag)
+    cold_part = left_cold.join(right_cold, on, how)
+    hot_part = left_hot.join(F.broadcast(right_hot), on, how)
     return cold_part.unionByName(hot_part)

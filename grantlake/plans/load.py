@@ -23,7 +23,7 @@ from grantlake.functions.dates import strict_iso_date, year_or_zero
 from grantlake.functions.names import full_name
 from grantlake.model import MAX_KEY_LENGTH, MAX_NAME_LENGTH, Model
 from grantlake.operators.dedup import first_row_by_key
-from grantlake.operators.skew import detect_hot_keys, split_join
+from grantlake.operators.skew import HotKeys, split_join
 from grantlake.plans.model_sql import with_model
 from grantlake.sources.feeds import ASSIGNEE_FEED, INVENTOR_FEED, PATENT_FEED, Feeds, read_feeds
 
@@ -70,13 +70,17 @@ def inventor_first_rows(inventor_feed: DataFrame) -> DataFrame:
     """
     rows = inventor_feed.filter(valid_key("inventor_id"))
     first = first_row_by_key(
-        rows, ["inventor_id"], ["disambig_inventor_name_first", "disambig_inventor_name_last", "location_id"]
+        rows,
+        ["inventor_id"],
+        ["disambig_inventor_name_first", "disambig_inventor_name_last", "location_id"],
+        count_col="rows",
     )
     return first.select(
         "inventor_id",
         "line_no",
         full_name("disambig_inventor_name_first", "disambig_inventor_name_last").alias("name"),
         "location_id",
+        "rows",
     )
 
 
@@ -107,11 +111,12 @@ def load_inventors(inventor_feed: DataFrame, location_feed: DataFrame | None = N
 def company_first_rows(assignee_feed: DataFrame) -> DataFrame:
     """Each valid assignee id with its first row's ordinal and raw name ('' if missing)."""
     rows = assignee_feed.filter(valid_key("assignee_id"))
-    first = first_row_by_key(rows, ["assignee_id"], ["raw_assignee_organization"])
+    first = first_row_by_key(rows, ["assignee_id"], ["raw_assignee_organization"], count_col="rows")
     return first.select(
         F.col("assignee_id").alias("company_id"),
         "line_no",
         F.coalesce(F.col("raw_assignee_organization"), F.lit("")).alias("name"),
+        "rows",
     )
 
 
@@ -138,9 +143,9 @@ def keep_linked(
     patents: DataFrame,
     entities: DataFrame,
     entity_col: str,
-    hot_keys: Sequence[str] = (),
+    hot_keys: HotKeys = None,
 ) -> DataFrame:
-    """Pairs whose patent and entity both exist (two semi-joins).
+    """Pairs whose patent and entity both exist (two semi-joins), for any parents.
 
     The patent side is keyed by patent id, which is never heavily repeated.
     The entity side is split on ``hot_keys`` so a dominant inventor or owner
@@ -151,20 +156,40 @@ def keep_linked(
     return kept.select("patent_id", entity_col)
 
 
-def load_patent_inventors(
-    inventor_feed: DataFrame, patents: DataFrame, inventors: DataFrame, hot_keys: Sequence[str] = ()
-) -> DataFrame:
+def keep_loaded(pairs: DataFrame, patents: DataFrame, rejected: DataFrame, entity_col: str) -> DataFrame:
+    """Pairs whose patent was loaded and whose entity was not rejected.
+
+    For pairs taken from the same feed as the entity table, every valid
+    entity id is loaded unless its first-row name was too long, so "entity
+    exists" is "entity not rejected". The rejected set is tiny; Spark
+    broadcasts it when its measured size allows and otherwise falls back to a
+    shuffle join whose skewed partitions AQE splits. No join ever gathers a
+    hot inventor's links in one task through a keyed entity table.
+    """
+    with_patent = pairs.join(patents.select("patent_id"), "patent_id", "left_semi")
+    return with_patent.join(rejected.select(entity_col), entity_col, "left_anti").select("patent_id", entity_col)
+
+
+def rejected_inventors(inventor_feed: DataFrame) -> DataFrame:
+    """Valid inventor ids left out because their first-row name is too long."""
+    return inventor_first_rows(inventor_feed).filter(F.length("name") > MAX_NAME_LENGTH).select("inventor_id")
+
+
+def rejected_companies(assignee_feed: DataFrame) -> DataFrame:
+    """Valid assignee ids left out because their first-row name is too long."""
+    return company_first_rows(assignee_feed).filter(F.length("name") > MAX_NAME_LENGTH).select("company_id")
+
+
+def load_patent_inventors(inventor_feed: DataFrame, patents: DataFrame) -> DataFrame:
     """``patent_inventors``: distinct pairs whose patent and inventor were loaded."""
     pairs = link_candidates(inventor_feed, "inventor_id", "inventor_id")
-    return keep_linked(pairs, patents, inventors, "inventor_id", hot_keys)
+    return keep_loaded(pairs, patents, rejected_inventors(inventor_feed), "inventor_id")
 
 
-def load_patent_companies(
-    assignee_feed: DataFrame, patents: DataFrame, companies: DataFrame, hot_keys: Sequence[str] = ()
-) -> DataFrame:
+def load_patent_companies(assignee_feed: DataFrame, patents: DataFrame) -> DataFrame:
     """``patent_companies``: distinct pairs whose patent and company were loaded."""
     pairs = link_candidates(assignee_feed, "assignee_id", "company_id")
-    return keep_linked(pairs, patents, companies, "company_id", hot_keys)
+    return keep_loaded(pairs, patents, rejected_companies(assignee_feed), "company_id")
 
 
 # ------------------------------------------------------------------ model
@@ -176,19 +201,15 @@ def build_model(feeds: Feeds, *, detect_skew: bool = True, country_from_location
     With ``country_from_locations`` the inventors' country comes from the
     location feed (which ``feeds`` must then carry) instead of the blank default.
     """
-    hot_inv = detect_hot_keys(feeds.inventors, "inventor_id") if detect_skew else ()
-    hot_com = detect_hot_keys(feeds.assignees, "assignee_id") if detect_skew else ()
     patents = load_patents(feeds.patents)
-    inventors = load_inventors(feeds.inventors, feeds.locations if country_from_locations else None)
-    companies = load_companies(feeds.assignees)
     return Model(
         patents=patents,
-        inventors=inventors,
-        companies=companies,
-        patent_inventors=load_patent_inventors(feeds.inventors, patents, inventors, hot_inv),
-        patent_companies=load_patent_companies(feeds.assignees, patents, companies, hot_com),
-        hot_inventors=hot_inv,
-        hot_companies=hot_com,
+        inventors=load_inventors(feeds.inventors, feeds.locations if country_from_locations else None),
+        companies=load_companies(feeds.assignees),
+        patent_inventors=load_patent_inventors(feeds.inventors, patents),
+        patent_companies=load_patent_companies(feeds.assignees, patents),
+        inventor_keys=feeds.inventors.select("inventor_id") if detect_skew else None,
+        company_keys=feeds.assignees.select(F.col("assignee_id").alias("company_id")) if detect_skew else None,
     )
 
 
@@ -218,7 +239,7 @@ def _link_rejects(
     first_rows: DataFrame,
     entity_key: str,
     orphan_entity: str,
-    hot_keys: Sequence[str],
+    hot_keys: HotKeys,
 ) -> DataFrame:
     """Reasons for the rows of a link feed (inventor or assignee feed)."""
     ids = patents.select("patent_id", F.lit(True).alias("_patent_ok"))
@@ -252,8 +273,8 @@ def quarantine_rejects(feeds: Feeds, model: Model | None = None) -> DataFrame:
     orphan_company. Repeats and later rows of a loaded key are not rejects.
     """
     patents = model.patents if model is not None else load_patents(feeds.patents)
-    hot_inv = model.hot_inventors if model is not None else ()
-    hot_com = model.hot_companies if model is not None else ()
+    hot_inv = model.hot_inventors if model is not None else None
+    hot_com = model.hot_companies if model is not None else None
     p = feeds.patents
     patent_rejects = p.select(
         F.lit(PATENT_FEED).alias("feed"),

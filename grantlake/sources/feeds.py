@@ -103,13 +103,13 @@ def conform(df: DataFrame, feed: str) -> DataFrame:
     for required in ("line_no",) + REQUIRED_COLUMNS[feed]:
         if required not in present:
             raise MissingFeedColumn(f"{feed} has no column '{required}'")
-    cols = [F.col("line_no").cast("long").alias("line_no")]
+    # One SQL projection (a single call into the JVM) rather than one
+    # Column object per field.
+    exprs = ["CAST(line_no AS BIGINT) AS line_no"]
     for name in FEED_COLUMNS[feed]:
-        if name in present:
-            cols.append(F.col(name).cast("string").alias(name))
-        else:
-            cols.append(F.lit(None).cast("string").alias(name))
-    return df.select(*cols)
+        source = f"`{name}`" if name in present else "NULL"
+        exprs.append(f"CAST({source} AS STRING) AS `{name}`")
+    return df.selectExpr(*exprs)
 
 
 def cap_rows(df: DataFrame, max_rows: int | None) -> DataFrame:
@@ -163,8 +163,15 @@ def read_feed(
 
 
 def clean_feed(df: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
-    """Turn every null token of a conformed feed into a real null."""
-    return normalize_null_tokens(df, tokens)
+    """Turn every null token of a conformed feed into a real null.
+
+    Uses ``DataFrame.replace`` on the string columns, which builds the
+    exact-match replacement inside the JVM in one call.
+    """
+    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    if not strings:
+        return df
+    return df.replace(list(tokens), None, subset=strings)
 
 
 @dataclass(frozen=True)
