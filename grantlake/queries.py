@@ -11,8 +11,9 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from grantlake.plans import analytics, approx, audit, entities, geography, network, reports, trends
+from grantlake.plans import analytics, approx, audit, entities, geography, jobs, network, reports, trends
 from grantlake.plans.load import (
     build_model,
     load_companies,
@@ -21,6 +22,8 @@ from grantlake.plans.load import (
     model_from_feeds,
     quarantine_rejects,
 )
+from grantlake.session import new_run_folder
+from grantlake.sinks.csv import read_csv_file, write_csv_file
 from grantlake.sources.feeds import (
     ASSIGNEE_FEED,
     INVENTOR_FEED,
@@ -310,3 +313,66 @@ def sample_patents_by_year(spark: SparkSession, feeds_dir: str, n: int = 100, se
 
 def patent_count_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return approx.patent_count_forecast(_model(spark, feeds_dir))
+
+
+# ------------------------------------------------------------------- jobs
+# Jobs write under a fresh folder in the session's shared folder
+# (spark.checkpoint.dir) and return what they wrote.
+
+
+def _loaded_model_root(spark: SparkSession, feeds_dir: str, purpose: str, **options) -> str:
+    root = new_run_folder(spark, purpose)
+    jobs.etl_full_load(spark, feeds_dir, f"{root}/model", **options)
+    return root
+
+
+def etl_full_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return jobs.etl_full_load(spark, feeds_dir, f"{new_run_folder(spark, 'etl')}/model")
+
+
+def capped_dev_load(spark: SparkSession, feeds_dir: str, max_rows: int = 1_000_000) -> DataFrame:
+    loaded = jobs.etl_full_load(spark, feeds_dir, f"{new_run_folder(spark, 'capped')}/model", max_rows=max_rows)
+    return loaded.filter(F.col("table_name") != "rejects")
+
+
+def run_all_queries(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    root = _loaded_model_root(spark, feeds_dir, "analyses")
+    return jobs.run_all_queries(spark, f"{root}/model", f"{root}/output").counts
+
+
+def dashboard_tables(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    root = _loaded_model_root(spark, feeds_dir, "dashboard")
+    return jobs.dashboard_tables(spark, f"{root}/model", f"{root}/dashboard")
+
+
+def end_to_end_run(spark: SparkSession, feeds_dir: str, generated_at: str | None = None) -> DataFrame:
+    stamp = generated_at or datetime.now(timezone.utc).replace(tzinfo=None).isoformat(timespec="seconds")
+    return jobs.end_to_end_run(spark, feeds_dir, new_run_folder(spark, "run"), stamp)
+
+
+def check_model_integrity(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    root = _loaded_model_root(spark, feeds_dir, "integrity")
+    return jobs.model_integrity(spark, f"{root}/model")
+
+
+def purge_withdrawn_patents(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    root = _loaded_model_root(spark, feeds_dir, "purge")
+    return jobs.purge_withdrawn_patents(spark, feeds_dir, f"{root}/model")
+
+
+def export_results_csv(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    folder = new_run_folder(spark, "export")
+    path = f"{folder}/top_companies.csv"
+    write_csv_file(analytics.top_companies(_model(spark, feeds_dir), 10), path)
+    return read_csv_file(spark, path, "company_id string, name string, patent_count bigint")
+
+
+def export_report_csv(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    model = _model(spark, feeds_dir)
+    return jobs.export_report_csv(spark, jobs.standard_results(model), f"{new_run_folder(spark, 'reports')}")
+
+
+def report_document_json(spark: SparkSession, feeds_dir: str, generated_at: str | None = None) -> DataFrame:
+    stamp = generated_at or datetime.now(timezone.utc).replace(tzinfo=None).isoformat(timespec="seconds")
+    results = jobs.standard_results(_model(spark, feeds_dir))
+    return jobs.report_document_json(results, f"{new_run_folder(spark, 'report')}/report.json", stamp)
