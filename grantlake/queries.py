@@ -13,7 +13,19 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlake.plans import analytics, approx, audit, entities, geography, jobs, network, reports, trends
+from grantlake.plans import (
+    analytics,
+    approx,
+    audit,
+    entities,
+    geography,
+    incremental,
+    jobs,
+    network,
+    organizations,
+    reports,
+    trends,
+)
 from grantlake.plans.load import (
     build_model,
     load_companies,
@@ -376,3 +388,20 @@ def report_document_json(spark: SparkSession, feeds_dir: str, generated_at: str
     stamp = generated_at or datetime.now(timezone.utc).replace(tzinfo=None).isoformat(timespec="seconds")
     results = jobs.standard_results(_model(spark, feeds_dir))
     return jobs.report_document_json(results, f"{new_run_folder(spark, 'report')}/report.json", stamp)
+
+
+# ------------------------------------------------------------ incremental
+
+
+def resume_load_after_stop(spark: SparkSession, feeds_dir: str, chunk_rows: int = 100_000) -> DataFrame:
+    store = f"{new_run_folder(spark, 'chunked')}/store"
+    return incremental.chunked_load(spark, read_feeds(spark, feeds_dir), store, chunk_rows)
+
+
+def incremental_release_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    store = f"{new_run_folder(spark, 'releases')}/store"
+    return incremental.load_releases(spark, read_feeds(spark, feeds_dir).patents, store)
+
+
+def assignee_name_resolution(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return organizations.resolve_assignees(read_feeds(spark, feeds_dir).assignees)
