@@ -58,6 +58,9 @@ class ZipTsvReader(DataSourceReader):
         import pyarrow as pa
         from pyarrow import csv
 
+        if partition is None:  # no archive to read (all skipped as missing)
+            return
+
         names = [f.name for f in self.schema.fields]
         data_cols = [n for n in names if n != "line_no"]
         with zipfile.ZipFile(partition.path) as archive:
