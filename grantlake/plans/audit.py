@@ -226,7 +226,7 @@ def assert_integrity(report: DataFrame) -> None:
 
 
 # ------------------------------------------------------------------------
-# Reference SQL (DuckDB), used by the tests.
+# Expected results stated as SQL (DuckDB), used by the tests.
 
 UNLINKED_PATENTS_SQL = with_model("""
 SELECT patent_id, title, year FROM patents

@@ -100,7 +100,7 @@ def top_inventors_per_company(model: Model, k: int = 3) -> DataFrame:
 
 
 # ------------------------------------------------------------------------
-# Reference SQL (DuckDB), used by the tests.
+# Expected results stated as SQL (DuckDB), used by the tests.
 
 RANKED_INVENTORS_FULL_SQL = with_model("""
 , c AS (SELECT i.inventor_id, i.name, i.country, count(*) AS patent_count

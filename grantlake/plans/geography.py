@@ -46,7 +46,7 @@ def inventors_per_country_year(located: Model) -> DataFrame:
 
 
 # ------------------------------------------------------------------------
-# Reference SQL (DuckDB), used by the tests.
+# Expected results stated as SQL (DuckDB), used by the tests.
 
 TOP_COUNTRIES_BY_LOCATION_SQL = with_model(f"""
 , g AS (SELECT l.country, count(DISTINCT pi.patent_id) AS n

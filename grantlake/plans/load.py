@@ -308,7 +308,7 @@ def quarantine_rejects(feeds: Feeds, model: Model | None = None) -> DataFrame:
 
 
 # ------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the load, used by the tests.
+# Expected load results stated as SQL (DuckDB), used by the tests.
 
 LOAD_PATENTS_SQL = with_model("SELECT * FROM patents")
 LOAD_INVENTORS_SQL = with_model("SELECT * FROM inventors")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the model load.
+"""The model load stated as SQL (DuckDB dialect).
 
 ``MODEL_SQL`` is a ``WITH`` prelude defining the five model tables over the raw
 feeds registered as views ``patent_feed``, ``inventor_feed``,

@@ -133,7 +133,7 @@ def release_file_counts(patent_feed: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------------
-# Reference SQL (DuckDB), used by the tests.
+# Expected results stated as SQL (DuckDB), used by the tests.
 
 _GROWTH = f"CASE WHEN p IS NULL OR p = 0 THEN NULL ELSE {pct_sql('n - p', 'p')} END"
 

@@ -1,4 +1,4 @@
-"""The load and the seven standard analyses against reference SQL."""
+"""The load and the seven standard analyses against SQL statements of the expected results."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
-def test_matches_reference_sql(spark, request, which, name, sql, ordered):
+def test_matches_expected_sql(spark, request, which, name, sql, ordered):
     feeds_dir = request.getfixturevalue(which)
     df = getattr(queries, name)(spark, feeds_dir)
     assert_same(df, feeds_dir, sql, ordered=ordered)

@@ -1,4 +1,4 @@
-"""Trends, audits, entity and country analyses against reference SQL."""
+"""Trends, audits, entity and country analyses against SQL statements of the expected results."""
 
 from __future__ import annotations
 
@@ -43,7 +43,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
-def test_matches_reference_sql(spark, request, which, name, sql):
+def test_matches_expected_sql(spark, request, which, name, sql):
     feeds_dir = request.getfixturevalue(which)
     df = getattr(queries, name)(spark, feeds_dir)
     assert_same(df, feeds_dir, sql, ordered=name == "top_countries_by_location")
