@@ -102,10 +102,17 @@ def with_growth(counts: DataFrame, partition: list[str] | None = None) -> DataFr
 
 
 def yearly_trends(model: Model) -> DataFrame:
-    """Dated patents per year with the previous listed year's count and growth."""
-    # One row per year: the un-partitioned window sees only a few dozen rows.
+    """Dated patents per year with the previous listed year's count and growth.
+
+    One row per year, so the un-partitioned window sees a few dozen rows. It
+    runs newest first (``lead`` is the previous listed year), so its output is
+    already in the result order and the final sort needs no extra exchange.
+    """
+    w = Window.orderBy(F.desc("year"))
     return (
-        with_growth(year_counts(model))
+        year_counts(model)
+        .withColumn("previous_year_count", F.lead("patent_count").over(w))
+        .withColumn("yoy_growth", growth_percent("patent_count", "previous_year_count"))
         .select("year", "patent_count", "previous_year_count", "yoy_growth")
         .orderBy(F.desc("year"))
     )

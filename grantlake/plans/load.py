@@ -130,11 +130,9 @@ def load_companies(assignee_feed: DataFrame) -> DataFrame:
 
 
 def link_candidates(feed: DataFrame, entity_col: str, out_col: str) -> DataFrame:
-    """Distinct (patent_id, entity) pairs from rows whose two keys are valid."""
-    return (
-        feed.filter(valid_key("patent_id") & valid_key(entity_col))
-        .select("patent_id", F.col(entity_col).alias(out_col))
-        .distinct()
+    """(patent_id, entity) pairs from rows whose two keys are valid (may repeat)."""
+    return feed.filter(valid_key("patent_id") & valid_key(entity_col)).select(
+        "patent_id", F.col(entity_col).alias(out_col)
     )
 
 
@@ -151,13 +149,17 @@ def keep_linked(
     The entity side is split on ``hot_keys`` so a dominant inventor or owner
     does not land in one task.
     """
-    with_patent = pairs.join(patents.select("patent_id"), "patent_id", "left_semi")
+    with_patent = pairs.join(patents.select("patent_id"), "patent_id", "left_semi").distinct()
     kept = split_join(with_patent, entities.select(entity_col), entity_col, "left_semi", hot_keys)
     return kept.select("patent_id", entity_col)
 
 
 def keep_loaded(pairs: DataFrame, patents: DataFrame, rejected: DataFrame, entity_col: str) -> DataFrame:
-    """Pairs whose patent was loaded and whose entity was not rejected.
+    """Distinct pairs whose patent was loaded and whose entity was not rejected.
+
+    The semi-join on patent id comes before the ``distinct``: the join
+    partitions the rows by patent id, which also satisfies the distinct's
+    grouping, so the link rows are shuffled once.
 
     For pairs taken from the same feed as the entity table, every valid
     entity id is loaded unless its first-row name was too long, so "entity
@@ -166,7 +168,7 @@ def keep_loaded(pairs: DataFrame, patents: DataFrame, rejected: DataFrame, entit
     shuffle join whose skewed partitions AQE splits. No join ever gathers a
     hot inventor's links in one task through a keyed entity table.
     """
-    with_patent = pairs.join(patents.select("patent_id"), "patent_id", "left_semi")
+    with_patent = pairs.join(patents.select("patent_id"), "patent_id", "left_semi").distinct()
     return with_patent.join(rejected.select(entity_col), entity_col, "left_anti").select("patent_id", entity_col)
 
 

@@ -165,13 +165,23 @@ def read_feed(
 def clean_feed(df: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """Turn every null token of a conformed feed into a real null.
 
-    Uses ``DataFrame.replace`` on the string columns, which builds the
-    exact-match replacement inside the JVM in one call.
+    Built as one SQL projection (a single call into the JVM). The ``IN`` list
+    is planned as a hash-set lookup, so each field costs one probe per row.
     """
-    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    if not strings:
-        return df
-    return df.replace(list(tokens), None, subset=strings)
+    listed = ", ".join(sql_string(t) for t in tokens)
+    exprs = []
+    for f in df.schema.fields:
+        name = f"`{f.name}`"
+        if isinstance(f.dataType, StringType):
+            exprs.append(f"CASE WHEN {name} IN ({listed}) THEN NULL ELSE {name} END AS {name}")
+        else:
+            exprs.append(name)
+    return df.selectExpr(*exprs)
+
+
+def sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 @dataclass(frozen=True)
