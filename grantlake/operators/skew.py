@@ -6,9 +6,9 @@ key would make one task as large as a third of the job. Here the join is
 split: rows of cold keys take an ordinary shuffle join, rows of hot keys join
 a broadcast of the other side's rows for just those keys.
 
-Hot keys are given either as a small DataFrame (lazy: computed inside the same
-query, e.g. from an aggregate the plan needs anyway) or as a list. Either way
-there are at most ``1 / share`` of them, so what is broadcast is bounded.
+Hot keys are given as a list found by :func:`detect_hot_keys` (at most
+``1 / share`` of them) or as a small DataFrame of keys, so what is broadcast
+is bounded.
 """
 
 from __future__ import annotations
@@ -23,20 +23,6 @@ DEFAULT_SHARE = 0.001
 HotKeys = DataFrame | Sequence[str] | None
 
 
-def hot_keys_from_counts(counts: DataFrame, key: str, count_col: str, share: float = DEFAULT_SHARE) -> DataFrame:
-    """Keys whose ``count_col`` is at least ``share`` of the column total.
-
-    ``counts`` has one row per key. At most ``1 / share`` keys qualify, so the
-    result can always be broadcast.
-    """
-    total = counts.agg(F.sum(count_col).alias("_total"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .filter(F.col(count_col) >= F.lit(share) * F.col("_total"))
-        .select(key)
-    )
-
-
 def detect_hot_keys(df: DataFrame, key: str, share: float = DEFAULT_SHARE) -> tuple[str, ...]:
     """Keys of ``df[key]`` that may hold at least ``share`` of its rows (a list).
 

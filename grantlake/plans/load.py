@@ -136,24 +136,6 @@ def link_candidates(feed: DataFrame, entity_col: str, out_col: str) -> DataFrame
     )
 
 
-def keep_linked(
-    pairs: DataFrame,
-    patents: DataFrame,
-    entities: DataFrame,
-    entity_col: str,
-    hot_keys: HotKeys = None,
-) -> DataFrame:
-    """Pairs whose patent and entity both exist (two semi-joins), for any parents.
-
-    The patent side is keyed by patent id, which is never heavily repeated.
-    The entity side is split on ``hot_keys`` so a dominant inventor or owner
-    does not land in one task.
-    """
-    with_patent = pairs.join(patents.select("patent_id"), "patent_id", "left_semi").distinct()
-    kept = split_join(with_patent, entities.select(entity_col), entity_col, "left_semi", hot_keys)
-    return kept.select("patent_id", entity_col)
-
-
 def keep_loaded(pairs: DataFrame, patents: DataFrame, rejected: DataFrame, entity_col: str) -> DataFrame:
     """Distinct pairs whose patent was loaded and whose entity was not rejected.
 
