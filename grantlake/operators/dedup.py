@@ -1,10 +1,14 @@
 """First-row-wins deduplication.
 
 ``dropDuplicates`` keeps an arbitrary row per key. Loads here must keep the
-row that came first in the file, whole, even when later rows are better. The
-first row is found with a ``min`` over a struct led by the unique ordinal,
-which Spark computes with map-side partial aggregation, so a key holding a
-large share of the rows never lands in one task whole.
+row that came first in the file, even when later rows are better. Each value
+column is taken with ``min_by(value, ordinal)``: the value on the row with
+the smallest unique ordinal, null included. These are ordinary aggregates, so
+
+* Spark combines them map-side (partial aggregation), and a key holding a
+  large share of the rows never lands in one task whole;
+* each column is a separate aggregate, so a consumer that needs only some of
+  the columns lets Catalyst prune the others, down to the Parquet scan.
 """
 
 from __future__ import annotations
@@ -28,12 +32,8 @@ def first_row_by_key(
     ``order_col`` (the winning ordinal) and ``value_cols``, plus the key's row
     count as ``count_col`` when given (computed in the same aggregation).
     """
-    aggs = [F.min(F.struct(F.col(order_col), *[F.col(c) for c in value_cols])).alias("_first")]
+    aggs = [F.min(order_col).alias(order_col)]
+    aggs += [F.min_by(c, order_col).alias(c) for c in value_cols]
     if count_col:
         aggs.append(F.count(F.lit(1)).alias(count_col))
-    return df.groupBy(*keys).agg(*aggs).select(
-        *keys,
-        F.col(f"_first.{order_col}").alias(order_col),
-        *[F.col(f"_first.{c}").alias(c) for c in value_cols],
-        *([count_col] if count_col else []),
-    )
+    return df.groupBy(*keys).agg(*aggs)
