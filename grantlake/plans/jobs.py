@@ -29,6 +29,7 @@ from grantlake.sinks.csv import csv_header, write_csv_file
 from grantlake.sinks.files import exists
 from grantlake.sinks.json import write_json_document
 from grantlake.sinks.snapshots import current_snapshot, new_snapshot, publish, read_table, write_counted
+from grantlake.plans.model_sql import with_model
 from grantlake.sources.feeds import read_feeds
 
 
@@ -252,3 +253,16 @@ def purge_withdrawn_patents(spark: SparkSession, feeds_dir: str, model_root: str
     publish(spark, model_root, snap)
     return _counts(spark, "table_name", counts)
 
+
+
+# ------------------------------------------------------------------------
+# Expected results stated as SQL (DuckDB), used by the tests.
+
+PURGE_WITHDRAWN_PATENTS_SQL = with_model("""
+, w AS (SELECT DISTINCT patent_id FROM pf WHERE withdrawn = '1' AND patent_id IS NOT NULL)
+SELECT 'patents' AS table_name, count(*) AS row_count FROM patents WHERE patent_id NOT IN (SELECT patent_id FROM w)
+UNION ALL SELECT 'inventors', count(*) FROM inventors
+UNION ALL SELECT 'companies', count(*) FROM companies
+UNION ALL SELECT 'patent_inventors', count(*) FROM patent_inventors WHERE patent_id NOT IN (SELECT patent_id FROM w)
+UNION ALL SELECT 'patent_companies', count(*) FROM patent_companies WHERE patent_id NOT IN (SELECT patent_id FROM w)
+""")

@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from grantlake.functions.dates import strict_iso_date, year_or_zero
 from grantlake.functions.names import full_name
+from grantlake.functions.nulls import NULL_TOKENS
 from grantlake.model import MAX_KEY_LENGTH, MAX_NAME_LENGTH, Model
 from grantlake.operators.dedup import first_row_by_key
 from grantlake.operators.skew import HotKeys, split_join
-from grantlake.plans.model_sql import with_model
-from grantlake.sources.feeds import ASSIGNEE_FEED, INVENTOR_FEED, PATENT_FEED, Feeds, read_feeds
+from grantlake.plans.model_sql import normalized_feed_sql, with_model
+from grantlake.sources.feeds import ASSIGNEE_FEED, FEED_COLUMNS, INVENTOR_FEED, PATENT_FEED, Feeds, read_feeds
 
 
 def valid_key(col: str) -> Column:
@@ -299,3 +300,50 @@ LOAD_INVENTORS_SQL = with_model("SELECT * FROM inventors")
 LOAD_COMPANIES_SQL = with_model("SELECT * FROM companies")
 LOAD_PATENT_INVENTORS_SQL = with_model("SELECT * FROM patent_inventors")
 LOAD_PATENT_COMPANIES_SQL = with_model("SELECT * FROM patent_companies")
+
+NORMALIZE_NULL_TOKENS_SQL = normalized_feed_sql("patent_feed", ["line_no"] + list(FEED_COLUMNS["patent_feed"]))
+
+_LINK_REASONS = """
+SELECT '{feed}' AS feed, f.line_no,
+  CASE WHEN f.patent_id IS NULL OR f.{id} IS NULL THEN 'missing_key'
+       WHEN length(f.patent_id) > 100 OR length(f.{id}) > 100 THEN 'key_too_long'
+       WHEN f.line_no = e.line_no AND length(e.name) > 255 THEN 'name_too_long'
+       WHEN f.patent_id NOT IN (SELECT patent_id FROM patents) THEN 'orphan_patent'
+       WHEN f.{id} NOT IN (SELECT {key} FROM {entities}) THEN '{orphan}' END AS reason
+FROM {rows} f LEFT JOIN {first} e ON e.{key} = f.{id}
+"""
+
+_REJECTS_CTE = (
+    """
+, r AS (
+SELECT 'patent_feed' AS feed, line_no,
+  CASE WHEN patent_id IS NULL THEN 'missing_key' WHEN length(patent_id) > 100 THEN 'key_too_long' END AS reason
+FROM pf
+UNION ALL"""
+    + _LINK_REASONS.format(
+        feed="inventor_feed", id="inventor_id", key="inventor_id", entities="inventors",
+        orphan="orphan_inventor", rows="inf", first="ifirst",
+    )
+    + "UNION ALL"
+    + _LINK_REASONS.format(
+        feed="assignee_feed", id="assignee_id", key="company_id", entities="companies",
+        orphan="orphan_company", rows="af", first="cfirst",
+    )
+    + ")\n"
+)
+
+QUARANTINE_REJECTS_SQL = with_model(_REJECTS_CTE + "SELECT feed, line_no, reason FROM r WHERE reason IS NOT NULL")
+
+MODEL_COUNTS_BODY = """
+SELECT 'patents' AS table_name, count(*) AS row_count FROM patents
+UNION ALL SELECT 'inventors', count(*) FROM inventors
+UNION ALL SELECT 'companies', count(*) FROM companies
+UNION ALL SELECT 'patent_inventors', count(*) FROM patent_inventors
+UNION ALL SELECT 'patent_companies', count(*) FROM patent_companies
+"""
+
+CAPPED_DEV_LOAD_SQL = with_model(MODEL_COUNTS_BODY, cap=1_000_000)
+
+ETL_FULL_LOAD_SQL = with_model(
+    _REJECTS_CTE + MODEL_COUNTS_BODY + "UNION ALL SELECT 'rejects', count(*) FROM r WHERE reason IS NOT NULL\n"
+)
