@@ -119,7 +119,9 @@ def yearly_trends(model: Model) -> DataFrame:
 
 
 def _name_lists(links_of_top: DataFrame, names: DataFrame, entity_col: str, out: str) -> DataFrame:
-    named = names.join(F.broadcast(links_of_top), entity_col)
+    # The links of k patents are few, but their count also depends on team
+    # sizes, so Spark decides on a broadcast from the measured size.
+    named = names.join(links_of_top, entity_col)
     # Distinct names sorted by code point (binary string order), ', '-joined;
     # null when the patent has no names at all.
     name_list = F.expr("listagg(DISTINCT name, ', ') WITHIN GROUP (ORDER BY name)")
