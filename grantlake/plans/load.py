@@ -24,7 +24,6 @@ from grantlake.functions.names import full_name
 from grantlake.functions.nulls import NULL_TOKENS
 from grantlake.model import MAX_KEY_LENGTH, MAX_NAME_LENGTH, Model
 from grantlake.operators.dedup import first_row_by_key
-from grantlake.operators.skew import HotKeys, split_join
 from grantlake.plans.model_sql import normalized_feed_sql, with_model
 from grantlake.sources.feeds import ASSIGNEE_FEED, FEED_COLUMNS, INVENTOR_FEED, PATENT_FEED, Feeds, read_feeds
 
@@ -224,26 +223,28 @@ def _link_rejects(
     first_rows: DataFrame,
     entity_key: str,
     orphan_entity: str,
-    hot_keys: HotKeys,
 ) -> DataFrame:
-    """Reasons for the rows of a link feed (inventor or assignee feed)."""
+    """Reasons for the rows of a link feed (inventor or assignee feed).
+
+    A valid entity id is left unloaded only when its first-row name is too
+    long, so rows are joined with just those rejected entities (a tiny set
+    that Spark broadcasts by measured size) rather than with every entity,
+    which would shuffle the largest feed by a skewed key.
+    """
     ids = patents.select("patent_id", F.lit(True).alias("_patent_ok"))
-    entities = first_rows.select(
-        F.col(entity_key).alias(entity_col),
-        F.col("line_no").alias("_first_line"),
-        (F.length("name") <= MAX_NAME_LENGTH).alias("_entity_ok"),
+    rejected = first_rows.filter(F.length("name") > MAX_NAME_LENGTH).select(
+        F.col(entity_key).alias(entity_col), F.col("line_no").alias("_first_line")
     )
     rows = feed.select("line_no", "patent_id", entity_col)
-    rows = rows.join(ids, "patent_id", "left")
-    rows = split_join(rows, entities, entity_col, "left", hot_keys)
+    rows = rows.join(ids, "patent_id", "left").join(rejected, entity_col, "left")
     present = F.col("patent_id").isNotNull() & F.col(entity_col).isNotNull()
     long_key = (F.length("patent_id") > MAX_KEY_LENGTH) | (F.length(entity_col) > MAX_KEY_LENGTH)
     reason = _first_reason(
         (~present, "missing_key"),
         (long_key, "key_too_long"),
-        ((F.col("line_no") == F.col("_first_line")) & ~F.col("_entity_ok"), "name_too_long"),
+        (F.col("line_no") == F.col("_first_line"), "name_too_long"),
         (F.col("_patent_ok").isNull(), "orphan_patent"),
-        (~F.coalesce(F.col("_entity_ok"), F.lit(False)), orphan_entity),
+        (F.col("_first_line").isNotNull(), orphan_entity),
     )
     return rows.select(F.lit(feed_name).alias("feed"), "line_no", reason.alias("reason")).filter(
         F.col("reason").isNotNull()
@@ -258,8 +259,6 @@ def quarantine_rejects(feeds: Feeds, model: Model | None = None) -> DataFrame:
     orphan_company. Repeats and later rows of a loaded key are not rejects.
     """
     patents = model.patents if model is not None else load_patents(feeds.patents)
-    hot_inv = model.hot_inventors if model is not None else None
-    hot_com = model.hot_companies if model is not None else None
     p = feeds.patents
     patent_rejects = p.select(
         F.lit(PATENT_FEED).alias("feed"),
@@ -277,7 +276,6 @@ def quarantine_rejects(feeds: Feeds, model: Model | None = None) -> DataFrame:
         inventor_first_rows(feeds.inventors),
         "inventor_id",
         "orphan_inventor",
-        hot_inv,
     )
     company_rejects = _link_rejects(
         feeds.assignees,
@@ -287,7 +285,6 @@ def quarantine_rejects(feeds: Feeds, model: Model | None = None) -> DataFrame:
         company_first_rows(feeds.assignees),
         "company_id",
         "orphan_company",
-        hot_com,
     )
     return patent_rejects.unionByName(inventor_rejects).unionByName(company_rejects)
 
