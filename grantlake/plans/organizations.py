@@ -88,3 +88,27 @@ def resolve_assignees(assignee_feed: DataFrame) -> DataFrame:
             "spelling_count",
         )
     )
+
+
+def organization_patent_counts(resolved: DataFrame, patent_companies: DataFrame) -> DataFrame:
+    """Distinct patents per resolved organization, beside its raw-id count.
+
+    A leaderboard by raw assignee id splits one organization over its ids and
+    spellings; counting distinct patents per resolved organization merges
+    them (a patent owned through two ids of one organization counts once).
+    Columns: organization_id, organization_name, assignee_ids, patent_count.
+    """
+    orgs = resolved.select(
+        F.col("assignee_id").alias("company_id"), "organization_id", "organization_name", "organization_size"
+    )
+    owned = patent_companies.join(orgs, "company_id")
+    counts = (
+        owned.select("organization_id", "patent_id")
+        .distinct()
+        .groupBy("organization_id")
+        .agg(F.count(F.lit(1)).alias("patent_count"))
+    )
+    names = orgs.select("organization_id", "organization_name", F.col("organization_size").alias("assignee_ids")).distinct()
+    return names.join(counts, "organization_id").select(
+        "organization_id", "organization_name", "assignee_ids", "patent_count"
+    )

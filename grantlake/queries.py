@@ -405,3 +405,11 @@ def incremental_release_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def assignee_name_resolution(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return organizations.resolve_assignees(read_feeds(spark, feeds_dir).assignees)
+
+
+def organization_patent_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    feeds = read_feeds(spark, feeds_dir)
+    model = build_model(feeds, detect_skew=False)
+    return organizations.organization_patent_counts(
+        organizations.resolve_assignees(feeds.assignees), model.patent_companies
+    )

@@ -56,3 +56,23 @@ def test_assignee_resolution_merges_spellings(spark):
     assert out["A1"]["organization_id"] == out["A2"]["organization_id"] == "A1"
     assert out["A1"]["name_key"] == "angstrom labs" and out["A1"]["organization_size"] == 2
     assert out["B1"]["organization_id"] == "B1" and out["B1"]["organization_name"] == "Borealis Oy"
+
+
+def test_organization_counts_merge_ids(spark):
+    from grantlake.plans.organizations import organization_patent_counts
+
+    # Made-up owner rows: one firm under two ids owning three patents, one shared.
+    rows = [
+        (1, "P1", "A1", "Ångström Labs Inc."),
+        (2, "P2", "A2", "ANGSTROM LABS"),
+        (3, "P3", "A2", "Angstrom Labs"),
+        (4, "P1", "A2", "Angstrom Labs"),
+        (5, "P4", "B1", "Borealis Oy"),
+    ]
+    feed = spark.createDataFrame(rows, "line_no bigint, patent_id string, assignee_id string, raw_assignee_organization string")
+    links = spark.createDataFrame(
+        [("P1", "A1"), ("P2", "A2"), ("P3", "A2"), ("P1", "A2"), ("P4", "B1")], "patent_id string, company_id string"
+    )
+    out = {r["organization_id"]: (r["assignee_ids"], r["patent_count"]) for r in
+           organization_patent_counts(resolve_assignees(feed), links).collect()}
+    assert out == {"A1": (2, 3), "B1": (1, 1)}
