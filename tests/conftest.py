@@ -41,8 +41,3 @@ def sf_small(data_root) -> str:
 def sf_odd(data_root) -> str:
     return os.path.join(data_root, "odd")
 
-
-@pytest.fixture()
-def scratch():
-    """A fresh folder for one test's output."""
-    return tempfile.mkdtemp(prefix="grantlake-test-")
