@@ -44,6 +44,7 @@ def _counts(spark: SparkSession, name_col: str, counts: list[tuple[str, int]]) -
 def read_model(spark: SparkSession, model_root: str) -> Model:
     """The model tables of the current snapshot under ``model_root``."""
     t = {name: read_table(spark, model_root, name) for name in MODEL_TABLES}
+    t[PATENTS] = t[PATENTS].select("patent_id", "title", "abstract", "filing_date", F.col("year").cast("int"))
     return Model(t[PATENTS], t[INVENTORS], t[COMPANIES], t[PATENT_INVENTORS], t[PATENT_COMPANIES])
 
 
@@ -67,7 +68,8 @@ def etl_full_load(
     feeds = read_feeds(spark, feeds_dir, max_rows=max_rows, skip_missing=skip_missing)
     snap = new_snapshot(model_root)
     counts: list[tuple[str, int]] = []
-    counts.append((PATENTS, write_counted(load_patents(feeds.patents), f"{snap}/{PATENTS}")))
+    # Partitioned by year: year filters in the analyses prune whole folders.
+    counts.append((PATENTS, write_counted(load_patents(feeds.patents), f"{snap}/{PATENTS}", partition_by=["year"])))
     counts.append((INVENTORS, write_counted(load_inventors(feeds.inventors), f"{snap}/{INVENTORS}")))
     counts.append((COMPANIES, write_counted(load_companies(feeds.assignees), f"{snap}/{COMPANIES}")))
     patents = spark.read.parquet(f"{snap}/{PATENTS}")
@@ -246,7 +248,10 @@ def purge_withdrawn_patents(spark: SparkSession, feeds_dir: str, model_root: str
         PATENT_COMPANIES: model.patent_companies.join(withdrawn, "patent_id", "left_anti"),
     }
     snap = new_snapshot(model_root)
-    counts = [(name, write_counted(df, f"{snap}/{name}")) for name, df in tables.items()]
+    counts = [
+        (name, write_counted(df, f"{snap}/{name}", partition_by=["year"] if name == PATENTS else None))
+        for name, df in tables.items()
+    ]
     previous = current_snapshot(spark, model_root)
     if previous is not None and exists(spark, f"{previous}/{REJECTS}"):
         write_counted(spark.read.parquet(f"{previous}/{REJECTS}"), f"{snap}/{REJECTS}")
