@@ -12,7 +12,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlake.model import COMPANIES, INVENTORS, MODEL_TABLES, PATENT_COMPANIES, PATENT_INVENTORS, PATENTS, REJECTS, Model
+from grantlake.model import (
+    COMPANIES,
+    INVENTORS,
+    MODEL_TABLES,
+    PATENT_COMPANIES,
+    PATENT_INVENTORS,
+    PATENTS,
+    REJECTS,
+    SCHEMAS,
+    Model,
+)
 from grantlake.plans import analytics, reports
 from grantlake.plans.audit import assert_integrity, check_model_integrity
 from grantlake.plans.load import (
@@ -43,8 +53,7 @@ def _counts(spark: SparkSession, name_col: str, counts: list[tuple[str, int]]) -
 
 def read_model(spark: SparkSession, model_root: str) -> Model:
     """The model tables of the current snapshot under ``model_root``."""
-    t = {name: read_table(spark, model_root, name) for name in MODEL_TABLES}
-    t[PATENTS] = t[PATENTS].select("patent_id", "title", "abstract", "filing_date", F.col("year").cast("int"))
+    t = {name: read_table(spark, model_root, name, SCHEMAS[name]) for name in MODEL_TABLES}
     return Model(t[PATENTS], t[INVENTORS], t[COMPANIES], t[PATENT_INVENTORS], t[PATENT_COMPANIES])
 
 
@@ -72,7 +81,7 @@ def etl_full_load(
     counts.append((PATENTS, write_counted(load_patents(feeds.patents), f"{snap}/{PATENTS}", partition_by=["year"])))
     counts.append((INVENTORS, write_counted(load_inventors(feeds.inventors), f"{snap}/{INVENTORS}")))
     counts.append((COMPANIES, write_counted(load_companies(feeds.assignees), f"{snap}/{COMPANIES}")))
-    patents = spark.read.parquet(f"{snap}/{PATENTS}")
+    patents = spark.read.schema(SCHEMAS[PATENTS]).parquet(f"{snap}/{PATENTS}")
     inv_links = keep_loaded(
         link_candidates(feeds.inventors, "inventor_id", "inventor_id"),
         patents,
@@ -87,8 +96,8 @@ def etl_full_load(
     )
     model = Model(
         patents,
-        spark.read.parquet(f"{snap}/{INVENTORS}"),
-        spark.read.parquet(f"{snap}/{COMPANIES}"),
+        spark.read.schema(SCHEMAS[INVENTORS]).parquet(f"{snap}/{INVENTORS}"),
+        spark.read.schema(SCHEMAS[COMPANIES]).parquet(f"{snap}/{COMPANIES}"),
         inv_links,
         com_links,
     )

@@ -45,9 +45,14 @@ def current_snapshot(spark: SparkSession, root: str) -> str | None:
     return text.strip() if text else None
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` of the current snapshot under ``root``."""
+def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
+    """Read table ``name`` of the current snapshot under ``root``.
+
+    Pass the table's ``schema`` to read an empty or partitioned table without
+    schema inference.
+    """
     snap = current_snapshot(spark, root)
     if snap is None:
         raise FileNotFoundError(f"no published snapshot under {root}")
-    return spark.read.parquet(f"{snap}/{name}")
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{snap}/{name}")
