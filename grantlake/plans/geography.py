@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.model import Model
+from grantlake.model import MAX_NAME_LENGTH, Model
 from grantlake.operators.skew import split_join
-from grantlake.plans.analytics import top_countries
+from grantlake.plans.analytics import country_shares, top_countries
+from grantlake.plans.load import company_first_rows, location_countries
+from grantlake.sources.feeds import Feeds
 from grantlake.plans.model_sql import pct_sql, with_model
 
 
@@ -45,6 +47,20 @@ def inventors_per_country_year(located: Model) -> DataFrame:
     return counts.select(F.coalesce("country", F.lit("Unknown")).alias("country"), "year", "inventor_count")
 
 
+def owner_country_shares(feeds: Feeds, model: Model) -> DataFrame:
+    """Patents and percentage share per owner country.
+
+    A company's country is the location feed's country for the place named on
+    its first assignee row (null when missing or unknown, labelled
+    'Unknown'), the same rule the inventor shares use. Shares are over the
+    company links, a patent counting once per country group it touches.
+    """
+    first = company_first_rows(feeds.assignees).filter(F.length("name") <= MAX_NAME_LENGTH)
+    countries = first.join(location_countries(feeds.locations), "location_id", "left").select("company_id", "country")
+    links = split_join(model.patent_companies, countries, "company_id", "inner", model.hot_companies)
+    return country_shares(links)
+
+
 # ------------------------------------------------------------------------
 # Expected results stated as SQL (DuckDB), used by the tests.
 
@@ -67,3 +83,13 @@ SELECT coalesce(l.country, 'Unknown') AS country, p.year, count(DISTINCT pi.inve
 FROM located l JOIN patent_inventors pi USING (inventor_id) JOIN patents p USING (patent_id)
 WHERE p.year > 0 GROUP BY l.country, p.year
 """)
+
+OWNER_COUNTRY_SHARES_SQL = with_model(f"""
+, oc AS (SELECT c.company_id, l.country FROM cfirst c LEFT JOIN lfirst l ON l.location_id = c.location_id
+         WHERE length(c.name) <= 255),
+g AS (SELECT oc.country, count(DISTINCT pc.patent_id) AS n
+      FROM oc JOIN patent_companies pc USING (company_id) GROUP BY oc.country),
+t AS (SELECT sum(n)::BIGINT AS s FROM g)
+SELECT coalesce(country, 'Unknown') AS country, n AS patent_count, {pct_sql('n', 's')} AS percentage
+FROM g, t ORDER BY patent_count DESC, country
+""")

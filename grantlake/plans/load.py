@@ -111,11 +111,14 @@ def load_inventors(inventor_feed: DataFrame, location_feed: DataFrame | None = N
 def company_first_rows(assignee_feed: DataFrame) -> DataFrame:
     """Each valid assignee id with its first row's ordinal and raw name ('' if missing)."""
     rows = assignee_feed.filter(valid_key("assignee_id"))
-    first = first_row_by_key(rows, ["assignee_id"], ["raw_assignee_organization"], count_col="rows")
+    first = first_row_by_key(
+        rows, ["assignee_id"], ["raw_assignee_organization", "location_id"], count_col="rows"
+    )
     return first.select(
         F.col("assignee_id").alias("company_id"),
         "line_no",
         F.coalesce(F.col("raw_assignee_organization"), F.lit("")).alias("name"),
+        "location_id",
         "rows",
     )
 

@@ -25,7 +25,7 @@ def _clean(feed: str, cols: list[str], cap: int | None = None) -> str:
 
 _PF_COLS = ["patent_id", "patent_type", "patent_date", "patent_title", "num_claims", "withdrawn", "filename"]
 _IF_COLS = ["patent_id", "inventor_id", "disambig_inventor_name_first", "disambig_inventor_name_last", "location_id"]
-_AF_COLS = ["patent_id", "assignee_id", "raw_assignee_organization"]
+_AF_COLS = ["patent_id", "assignee_id", "raw_assignee_organization", "location_id"]
 _LF = _clean("location_feed", ["location_id", "disambig_country"])
 
 
@@ -59,7 +59,7 @@ located AS (
   SELECT i.inventor_id, l.country FROM ifirst i LEFT JOIN lfirst l ON l.location_id = i.location_id
   WHERE length(i.name) <= 255),
 cfirst AS (
-  SELECT assignee_id AS company_id, line_no, coalesce(raw_assignee_organization, '') AS name
+  SELECT assignee_id AS company_id, line_no, coalesce(raw_assignee_organization, '') AS name, location_id
   FROM (SELECT *, row_number() OVER (PARTITION BY assignee_id ORDER BY line_no) AS rn
         FROM af WHERE assignee_id IS NOT NULL AND length(assignee_id) <= 100) WHERE rn = 1),
 companies AS (SELECT company_id, name FROM cfirst WHERE length(name) <= 255),

@@ -413,3 +413,8 @@ def organization_patent_counts(spark: SparkSession, feeds_dir: str) -> DataFrame
     return organizations.organization_patent_counts(
         organizations.resolve_assignees(feeds.assignees), model.patent_companies
     )
+
+
+def owner_country_shares(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    feeds = read_feeds(spark, feeds_dir, with_locations=True)
+    return geography.owner_country_shares(feeds, build_model(feeds))

@@ -38,6 +38,7 @@ CASES = [
     ("top_countries_by_location", geography.TOP_COUNTRIES_BY_LOCATION_SQL),
     ("country_yearly_trends", geography.COUNTRY_YEARLY_TRENDS_SQL),
     ("inventors_per_country_year", geography.INVENTORS_PER_COUNTRY_YEAR_SQL),
+    ("owner_country_shares", geography.OWNER_COUNTRY_SHARES_SQL),
 ]
 
 
@@ -46,4 +47,4 @@ CASES = [
 def test_matches_expected_sql(spark, request, which, name, sql):
     feeds_dir = request.getfixturevalue(which)
     df = getattr(queries, name)(spark, feeds_dir)
-    assert_same(df, feeds_dir, sql, ordered=name == "top_countries_by_location")
+    assert_same(df, feeds_dir, sql, ordered=name in ("top_countries_by_location", "owner_country_shares"))
