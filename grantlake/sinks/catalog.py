@@ -32,5 +32,8 @@ def create_model_tables(spark: SparkSession, snapshot: str, database: str = "def
         name = f"{database}.{table}"
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.catalog.createTable(name, path=f"{snapshot}/{table}", source="parquet")
+        if any(c.isPartition for c in spark.catalog.listColumns(name)):
+            # patents is stored partitioned by year; register its folders.
+            spark.catalog.recoverPartitions(name)
         created.append(name)
     return created

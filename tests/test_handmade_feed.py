@@ -171,3 +171,18 @@ def test_empty_results_write_header_and_empty_insights(spark, tmp_path):
         doc = json.load(fh)
     assert doc["insights"] == {} and doc["yearly_trends"] == [] and doc["top_inventors"] == []
     assert doc["metadata"]["total_patents"] == 0
+
+
+def test_model_as_sql_views_and_tables(spark, feeds, tmp_path):
+    from grantlake.plans.load import model_from_feeds
+    from grantlake.sinks.catalog import create_model_tables, register_model_views
+
+    names = register_model_views(spark, model_from_feeds(spark, feeds), prefix="hm_")
+    assert "hm_patent_summary" in names
+    assert spark.sql("SELECT count(*) FROM hm_patent_summary WHERE inventor_count = 0").first()[0] == 1
+    root = str(tmp_path / "model")
+    jobs.etl_full_load(spark, feeds, root)
+    created = create_model_tables(spark, current_snapshot(spark, root))
+    assert "default.patents" in created
+    assert spark.table("default.patents").count() == 7
+    assert spark.table("default.patent_inventors").count() == 8
