@@ -140,7 +140,7 @@ def tokens_of(text: str) -> list[bytes]:
 def _blocks(batches: Iterator[pd.DataFrame], size: int = 4_000_000) -> Iterator[tuple[pd.DataFrame, list[list[bytes]]]]:
     """The rows of ``batches`` with their tokens, in parts of about ``size`` characters."""
     for batch in batches:
-        part = batch["text"].str.len().cumsum() // size
+        part = np.cumsum([len(t) for t in batch["text"]], dtype=np.int64) // size
         for _, rows in batch.groupby(part, sort=False):
             yield rows, [tokens_of(t) for t in rows["text"]]
 

@@ -34,7 +34,8 @@ class WordIds(dict):
 
     The tokenizer never joins characters across white space, so the ids of a
     text are those of its space-separated parts in order. Frequent parts are
-    looked up; the table is emptied when it holds ``limit`` parts.
+    looked up; the table is emptied when it holds ``limit`` parts. Made for
+    vocabularies that lower-case and split words from punctuation.
     """
 
     def __init__(self, tokenizer_file: str, limit: int = 1_000_000):
@@ -46,8 +47,14 @@ class WordIds(dict):
     def __missing__(self, part: str) -> bytes:
         if len(self) >= self._limit:
             self.clear()
-        ids = self._encode(part, add_special_tokens=False).ids if part else []
-        self[part] = found = np.array(ids, dtype="<u4").tobytes()
+        if part.isascii() and part.isalpha() and not part.islower():
+            found = self[part.lower()]  # the vocabulary has lower case only
+        elif len(part) > 1 and part[-1] in ".,!?" and part[-2].isalpha():
+            found = self[part[:-1]] + self[part[-1]]  # letters and marks are never joined
+        else:
+            ids = self._encode(part, add_special_tokens=False).ids if part else []
+            found = np.array(ids, dtype="<u4").tobytes()
+        self[part] = found
         return found
 
     def of_text(self, text: str) -> bytes:

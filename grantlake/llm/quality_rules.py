@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.llm.common import materialize
+
 #: Frequent words found in one of these languages and not in the others.
 COMMON_WORDS = {
     "en": ["the", "of", "and", "to", "is", "that", "it", "was", "for", "with", "are", "this", "by", "from", "which"],
@@ -107,6 +109,9 @@ def with_rules(docs: DataFrame, references: dict[str, dict[str, float]], rules:
     ``kept`` is false for those and for texts far from every reference. Null
     texts count as empty. Without references nothing is judged by distance. A
     column already called ``rules`` is replaced.
+
+    Write the result before filtering on it: the steps build on each other, and
+    Spark's optimizer copies them into every filter that it moves towards the scan.
     """
     q = _prefix(docs)
     df = _histograms(docs, q)
@@ -162,5 +167,6 @@ def keep_by_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The rows of ``docs`` that pass the rules, with their own columns."""
     column = "rules"
     judged = docs.withColumnRenamed(column, "rules_before") if column in docs.columns else docs
-    passed = with_rules(judged, language_references(docs, rules.min_words), rules).filter("rules.kept").drop(column)
+    verdicts = materialize(with_rules(judged, language_references(docs, rules.min_words), rules), "rule-verdicts")
+    passed = verdicts.filter("rules.kept").drop(column)
     return passed.withColumnRenamed("rules_before", column) if column in docs.columns else passed

@@ -120,15 +120,16 @@ def count_tokens(docs: DataFrame, ranks_file: str) -> DataFrame:
             for text, edits in zip(batch["text"], batch["edits"]):
                 tree = CountTree(text, counter)
                 before = tree.tokens
-                for edit in edits if edits is not None else ():
-                    if edit is not None:
-                        tree.edit(edit["start"] or 0, edit["removed"] or 0, edit["inserted"] or "")
+                for edit in edits:
+                    tree.edit(int(edit["start"]), int(edit["removed"]), edit["inserted"])
                 rows.append((before, len(text), tree.tokens, tree._chars[1], tree.encoded - len(text)))
             out = pd.DataFrame(rows, columns=["n_tokens", "n_chars", "edited_tokens", "edited_chars", "encoded_chars"])
             out.insert(0, "doc_id", batch["doc_id"])
             yield out
 
-    rows = docs.select("doc_id", whole_text().alias("text"), F.col("edits").cast(EDITS).alias("edits"))
+    known = docs.select("doc_id", whole_text().alias("text"), F.col("edits").cast(EDITS).alias("edits"))
+    filled = "named_struct('start', ifnull(e.start, 0), 'removed', ifnull(e.removed, 0), 'inserted', ifnull(e.inserted, ''))"
+    rows = known.withColumn("edits", F.expr(f"transform(array_compact(ifnull(edits, array())), e -> {filled})"))
     kind = dict(rows.dtypes)["doc_id"]
     return rows.mapInPandas(
         count,
