@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-RELEASE_FILE_LAYOUT = r"^ipg([0-9]{2})([0-9]{2})([0-9]{2})\.xml$"
+ISO_DATE_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+RELEASE_FILE_LAYOUT = r"^ipg([0-9]{2})([0-9]{2})([0-9]{2})\.xml\z"
 
 
 def _c(col: Column | str) -> Column:

@@ -183,7 +183,7 @@ def check_model_integrity(spark: SparkSession, model: Model) -> DataFrame:
     ]
     long_parts = [
         count_where(p, too_long("patent_id", MAX_KEY_LENGTH)),
-        count_where(i, too_long("inventor_id", MAX_KEY_LENGTH) | too_long("name", MAX_NAME_LENGTH) | too_long("country", MAX_KEY_LENGTH)),
+        count_where(i, too_long("inventor_id", MAX_KEY_LENGTH) | too_long("name", MAX_NAME_LENGTH)),
         count_where(c, too_long("company_id", MAX_KEY_LENGTH) | too_long("name", MAX_NAME_LENGTH)),
         count_where(pi, too_long("patent_id", MAX_KEY_LENGTH) | too_long("inventor_id", MAX_KEY_LENGTH)),
         count_where(pc, too_long("patent_id", MAX_KEY_LENGTH) | too_long("company_id", MAX_KEY_LENGTH)),

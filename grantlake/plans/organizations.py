@@ -43,14 +43,15 @@ def strip_accents(names: pd.Series) -> pd.Series:
 
 
 def name_key(name_col: str) -> F.Column:
-    """Matching key of an organization name: no accents, case, punctuation or legal suffix."""
+    """Matching key of an organization name: letters and digits of any script without accents, case or legal suffix."""
     base = F.lower(strip_accents(F.col(name_col)))
-    base = F.regexp_replace(base, r"[^0-9a-z]+", " ")
+    base = F.regexp_replace(base, r"[^\p{L}\p{N}]+", " ")
     base = F.trim(F.regexp_replace(base, r"\s+", " "))
     suffixes = "|".join(s.replace(" ", r"\s") for s in sorted(LEGAL_SUFFIXES, key=len, reverse=True))
     for _ in range(2):
         base = F.trim(F.regexp_replace(base, rf"(\s(?:{suffixes}))+$", ""))
-    return base
+    # A name of symbols alone is its own key.
+    return F.when(base == "", F.lower(F.trim(name_col))).otherwise(base)
 
 
 def resolve_assignees(assignee_feed: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ def patent_type_mix_by_year(patent_feed: DataFrame) -> DataFrame:
 def claims_by_year(patent_feed: DataFrame) -> DataFrame:
     """Per year: patents, those with a usable claim count, mean and maximum claims."""
     rows = _dated_first_rows(patent_feed, ["num_claims"]).filter("year > 0")
-    claims = F.when(F.col("num_claims").rlike("^[0-9]+$"), F.expr("try_cast(num_claims AS BIGINT)"))
+    claims = F.when(F.col("num_claims").rlike(r"^[0-9]+\z"), F.expr("try_cast(num_claims AS BIGINT)"))
     return (
         rows.withColumn("claims", claims)
         .groupBy("year")

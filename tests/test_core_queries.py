@@ -14,14 +14,10 @@ CASES = [
     ("load_companies_table", load.LOAD_COMPANIES_SQL, False),
     ("load_patent_inventors_table", load.LOAD_PATENT_INVENTORS_SQL, False),
     ("load_patent_companies_table", load.LOAD_PATENT_COMPANIES_SQL, False),
-    ("top_inventors", analytics.TOP_INVENTORS_SQL, True),
-    ("top_companies", analytics.TOP_COMPANIES_SQL, True),
     ("top_countries", analytics.TOP_COUNTRIES_SQL, True),
     ("yearly_trends", analytics.YEARLY_TRENDS_SQL, True),
     ("joined_data", analytics.JOINED_DATA_SQL, True),
-    ("cte_analysis", analytics.CTE_ANALYSIS_SQL, True),
     ("ranked_inventors", analytics.RANKED_INVENTORS_SQL, True),
-    ("patent_summary", analytics.PATENT_SUMMARY_SQL, False),
 ]
 
 

@@ -77,7 +77,7 @@ def test_hops_match_bfs(spark, sf_small):
     hubs_of = defaultdict(set)
     for hub, item in links:
         hubs_of[item].add(hub)
-    start = duck_rows(sf_small, analytics.TOP_INVENTORS_SQL)[1][0][0]
+    start = min(hubs_of, key=lambda i: (-len(hubs_of[i]), i))
     dist = {start: 0}
     queue = deque([start])
     while queue:
