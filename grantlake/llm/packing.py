@@ -118,7 +118,8 @@ def non_negative_least_squares(a: np.ndarray, b: np.ndarray, tolerance: float =
 def plan_windows(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     """(bins of one window, number of such windows) that use up ``histogram`` exactly.
 
-    ``histogram[k]`` counts the pieces of bin k; the last bin fills a window.
+    ``histogram[k]`` counts the pieces of bin k. The last bin fills a window, and
+    bin 0 is empty because every piece has a token.
     """
     full, left = len(histogram) - 1, histogram.astype(np.int64).copy()
     plan = [((full,), int(left[full]))] if left[full] else []

@@ -108,6 +108,7 @@ def test_least_squares_meets_the_optimality_conditions():
 
 def test_window_plan_uses_the_histogram_exactly():
     histogram = np.random.default_rng(4).integers(0, 400, 65)
+    histogram[0] = 0  # every piece has a token, so none falls into bin 0
     used = np.zeros(65, dtype=int)
     for shape, times in packing.plan_windows(histogram):
         assert sum(shape) <= 64 and times > 0
