@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.llm.common import free_name, whole_text
+from grantlake.llm.common import free_name, materialize, whole_text
 
 WORD_ENTRIES, FORM_ENTRIES, DIMENSIONS = 4096, 1024, 24
 ENTRIES = WORD_ENTRIES + FORM_ENTRIES
@@ -137,14 +137,15 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
     label = F.max("quality").cast("double").alias("label")
     known = labels.filter("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(label)
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    sample = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
+    labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
+    sample = materialize(labelled, "labelled-texts")  # read twice below
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = _context_sums(text for batch in batches for text in batch["text"])
         yield pd.DataFrame({"sums": [found.astype(np.float32).tobytes()]})
 
     vectors = _index_vectors().astype(np.float64)
-    for row in sample.coalesce(8).mapInPandas(sums, "sums binary").toLocalIterator():
+    for row in sample.coalesce(8).mapInPandas(sums, "sums binary").collect():  # eight rows of half a megabyte
         vectors += np.frombuffer(row["sums"], dtype=np.float32).reshape(ENTRIES, DIMENSIONS)
     vectors = (vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9)).astype(np.float32)
 
