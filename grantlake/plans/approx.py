@@ -11,30 +11,16 @@ from grantlake.model import Model
 from grantlake.operators.topk import top_k_per_group
 from grantlake.plans import analytics
 
-EXACT_BELOW = 1000
 
+def approx_distinct_inventors_per_year(model: Model, log_entries: int = 14) -> DataFrame:
+    """Estimated distinct active inventors per dated year, from one theta sketch a year.
 
-def approx_distinct_inventors_per_year(model: Model, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct active inventors per dated year (HyperLogLog++).
-
-    With ``rsd`` 1% the estimate stays well inside 5% of the exact count.
-    Years whose estimate is small (below EXACT_BELOW) are recounted exactly
-    over just their links, so small counts are exact; those years hold few
-    inventors, so the recount is cheap.
+    A sketch keeps up to 2 ** ``log_entries`` hashes: smaller years come out
+    exact, larger ones within about 1.5%.
     """
     dated = model.patent_inventors.join(model.dated_patents().select("patent_id", "year"), "patent_id")
-    est = dated.groupBy("year").agg(F.approx_count_distinct("inventor_id", rsd).alias("_est"))
-    small = est.filter(F.col("_est") < EXACT_BELOW).select("year")
-    exact = (
-        dated.join(F.broadcast(small), "year", "left_semi")
-        .select("year", "inventor_id")
-        .distinct()
-        .groupBy("year")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, "year", "left").select(
-        "year", F.coalesce("_exact", "_est").cast("long").alias("est_inventors")
-    )
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg("inventor_id", log_entries))
+    return dated.groupBy("year").agg(estimate.cast("long").alias("est_inventors"))
 
 
 def approx_top_companies(model: Model, support: float = 0.01) -> DataFrame:

@@ -62,7 +62,6 @@ def etl_full_load(
     feeds_dir: str,
     model_root: str,
     *,
-    max_rows: int | None = None,
     skip_missing: bool = False,
     strict: bool = False,
 ) -> DataFrame:
@@ -74,11 +73,13 @@ def etl_full_load(
     when all six tables are written. With ``strict`` the load raises instead of
     writing any reject. Returns (table_name, row_count).
     """
-    feeds = read_feeds(spark, feeds_dir, max_rows=max_rows, skip_missing=skip_missing)
+    feeds = read_feeds(spark, feeds_dir, skip_missing=skip_missing)
     snap = new_snapshot(model_root)
     counts: list[tuple[str, int]] = []
-    # Partitioned by year: year filters in the analyses prune whole folders.
-    counts.append((PATENTS, write_counted(load_patents(feeds.patents), f"{snap}/{PATENTS}", partition_by=["year"])))
+    # Partitioned by year: year filters in the analyses prune whole folders. Rebalancing
+    # first gives each year a few large files instead of one from every task.
+    by_year = load_patents(feeds.patents).hint("rebalance", "year")
+    counts.append((PATENTS, write_counted(by_year, f"{snap}/{PATENTS}", partition_by=["year"])))
     counts.append((INVENTORS, write_counted(load_inventors(feeds.inventors), f"{snap}/{INVENTORS}")))
     counts.append((COMPANIES, write_counted(load_companies(feeds.assignees), f"{snap}/{COMPANIES}")))
     patents = spark.read.schema(SCHEMAS[PATENTS]).parquet(f"{snap}/{PATENTS}")

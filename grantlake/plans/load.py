@@ -73,14 +73,12 @@ def inventor_first_rows(inventor_feed: DataFrame) -> DataFrame:
         rows,
         ["inventor_id"],
         ["disambig_inventor_name_first", "disambig_inventor_name_last", "location_id"],
-        count_col="rows",
     )
     return first.select(
         "inventor_id",
         "line_no",
         full_name("disambig_inventor_name_first", "disambig_inventor_name_last").alias("name"),
         "location_id",
-        "rows",
     )
 
 
@@ -111,15 +109,12 @@ def load_inventors(inventor_feed: DataFrame, location_feed: DataFrame | None = N
 def company_first_rows(assignee_feed: DataFrame) -> DataFrame:
     """Each valid assignee id with its first row's ordinal and raw name ('' if missing)."""
     rows = assignee_feed.filter(valid_key("assignee_id"))
-    first = first_row_by_key(
-        rows, ["assignee_id"], ["raw_assignee_organization", "location_id"], count_col="rows"
-    )
+    first = first_row_by_key(rows, ["assignee_id"], ["raw_assignee_organization", "location_id"])
     return first.select(
         F.col("assignee_id").alias("company_id"),
         "line_no",
         F.coalesce(F.col("raw_assignee_organization"), F.lit("")).alias("name"),
         "location_id",
-        "rows",
     )
 
 
@@ -142,29 +137,36 @@ def link_candidates(feed: DataFrame, entity_col: str, out_col: str) -> DataFrame
 def keep_loaded(pairs: DataFrame, patents: DataFrame, rejected: DataFrame, entity_col: str) -> DataFrame:
     """Distinct pairs whose patent was loaded and whose entity was not rejected.
 
-    The semi-join on patent id comes before the ``distinct``: the join
-    partitions the rows by patent id, which also satisfies the distinct's
-    grouping, so the link rows are shuffled once.
-
     For pairs taken from the same feed as the entity table, every valid
     entity id is loaded unless its first-row name was too long, so "entity
-    exists" is "entity not rejected". The rejected set is tiny; Spark
-    broadcasts it when its measured size allows and otherwise falls back to a
-    shuffle join whose skewed partitions AQE splits. No join ever gathers a
-    hot inventor's links in one task through a keyed entity table.
+    exists" is "entity not rejected".
+
+    Rejected entities leave first. The semi-join then partitions the rows by
+    patent id, which also serves the ``distinct``, and the result stays spread
+    by patent: whoever counts links per entity gets partial counts before the
+    next shuffle, however many links one entity has.
     """
-    with_patent = pairs.join(patents.select("patent_id"), "patent_id", "left_semi").distinct()
-    return with_patent.join(rejected.select(entity_col), entity_col, "left_anti").select("patent_id", entity_col)
+    loaded = pairs.join(rejected.select(entity_col), entity_col, "left_anti")
+    return loaded.join(patents.select("patent_id"), "patent_id", "left_semi").select("patent_id", entity_col).distinct()
+
+
+def _first_name_too_long(feed: DataFrame, key: str, name: Column) -> DataFrame:
+    """Valid ids whose first row has an over-long ``name``; aggregates line numbers only."""
+    too_long = F.when(F.length(name) > MAX_NAME_LENGTH, F.col("line_no"))
+    firsts = feed.filter(valid_key(key)).groupBy(key).agg(F.min("line_no").alias("first"), F.min(too_long).alias("long"))
+    return firsts.filter("first = long").select(key)
 
 
 def rejected_inventors(inventor_feed: DataFrame) -> DataFrame:
     """Valid inventor ids left out because their first-row name is too long."""
-    return inventor_first_rows(inventor_feed).filter(F.length("name") > MAX_NAME_LENGTH).select("inventor_id")
+    name = full_name("disambig_inventor_name_first", "disambig_inventor_name_last")
+    return _first_name_too_long(inventor_feed, "inventor_id", name)
 
 
 def rejected_companies(assignee_feed: DataFrame) -> DataFrame:
     """Valid assignee ids left out because their first-row name is too long."""
-    return company_first_rows(assignee_feed).filter(F.length("name") > MAX_NAME_LENGTH).select("company_id")
+    found = _first_name_too_long(assignee_feed, "assignee_id", F.col("raw_assignee_organization"))
+    return found.withColumnRenamed("assignee_id", "company_id")
 
 
 def load_patent_inventors(inventor_feed: DataFrame, patents: DataFrame) -> DataFrame:
@@ -342,8 +344,6 @@ UNION ALL SELECT 'patent_inventors', count(*) FROM patent_inventors
 UNION ALL SELECT 'patent_companies', count(*) FROM patent_companies
 """
 
-CAPPED_DEV_LOAD_SQL = with_model(MODEL_COUNTS_BODY, cap=1_000_000)
-
 ETL_FULL_LOAD_SQL = with_model(
     _REJECTS_CTE + MODEL_COUNTS_BODY + "UNION ALL SELECT 'rejects', count(*) FROM r WHERE reason IS NOT NULL\n"
 )

@@ -18,9 +18,8 @@ def _nz(col: str) -> str:
     return f"CASE WHEN {col} IN ({_TOKENS}) THEN NULL ELSE {col} END AS {col}"
 
 
-def _clean(feed: str, cols: list[str], cap: int | None = None) -> str:
-    where = f" WHERE line_no IN (SELECT line_no FROM {feed} ORDER BY line_no LIMIT {int(cap)})" if cap else ""
-    return f"SELECT line_no, {', '.join(_nz(c) for c in cols)} FROM {feed}{where}"
+def _clean(feed: str, cols: list[str]) -> str:
+    return f"SELECT line_no, {', '.join(_nz(c) for c in cols)} FROM {feed}"
 
 
 _PF_COLS = ["patent_id", "patent_type", "patent_date", "patent_title", "num_claims", "withdrawn", "filename"]
@@ -29,11 +28,10 @@ _AF_COLS = ["patent_id", "assignee_id", "raw_assignee_organization", "location_i
 _LF = _clean("location_feed", ["location_id", "disambig_country"])
 
 
-def _model_sql(cap: int | None = None) -> str:
-    return f"""
-WITH pf AS ({_clean("patent_feed", _PF_COLS, cap)}),
-inf AS ({_clean("inventor_feed", _IF_COLS, cap)}),
-af AS ({_clean("assignee_feed", _AF_COLS, cap)}),
+MODEL_SQL = f"""
+WITH pf AS ({_clean("patent_feed", _PF_COLS)}),
+inf AS ({_clean("inventor_feed", _IF_COLS)}),
+af AS ({_clean("assignee_feed", _AF_COLS)}),
 lf AS ({_LF}),
 pfirst AS (
   SELECT * FROM (
@@ -74,20 +72,14 @@ patent_companies AS (
 """
 
 
-MODEL_SQL = _model_sql()
-
-
 def pct_sql(n: str, d: str, scale: int = 20000) -> str:
     """Exact half-away-from-zero 2-place percentage of integers in DuckDB."""
     return f"(sign({n}) * ((({scale} * abs({n}) + {d}) // (2 * {d}))))::DOUBLE / 100"
 
 
-def with_model(body: str, cap: int | None = None) -> str:
-    """A full statement: the model prelude followed by ``body`` (a SELECT).
-
-    With ``cap`` the feeds are first cut to their ``cap`` smallest line numbers.
-    """
-    return (_model_sql(cap) if cap else MODEL_SQL) + body
+def with_model(body: str) -> str:
+    """A full statement: the model prelude followed by ``body`` (a SELECT)."""
+    return MODEL_SQL + body
 
 
 def normalized_feed_sql(feed: str, columns: list[str]) -> str:

@@ -342,11 +342,6 @@ def etl_full_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return jobs.etl_full_load(spark, feeds_dir, f"{new_run_folder(spark, 'etl')}/model")
 
 
-def capped_dev_load(spark: SparkSession, feeds_dir: str, max_rows: int = 1_000_000) -> DataFrame:
-    loaded = jobs.etl_full_load(spark, feeds_dir, f"{new_run_folder(spark, 'capped')}/model", max_rows=max_rows)
-    return loaded.filter(F.col("table_name") != "rejects")
-
-
 def run_all_queries(spark: SparkSession, feeds_dir: str) -> DataFrame:
     root = _loaded_model_root(spark, feeds_dir, "analyses")
     return jobs.run_all_queries(spark, f"{root}/model", f"{root}/output").counts

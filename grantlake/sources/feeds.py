@@ -112,21 +112,6 @@ def conform(df: DataFrame, feed: str) -> DataFrame:
     return df.selectExpr(*exprs)
 
 
-def cap_rows(df: DataFrame, max_rows: int | None) -> DataFrame:
-    """Keep the ``max_rows`` rows with the smallest ``line_no`` (no cap when falsy).
-
-    The cut is made on file order before any cleaning. The boundary ordinal is
-    found with a bounded top-k over the single ``line_no`` column; the feed
-    itself is then filtered, so no wide row passes through one task.
-    """
-    if not max_rows:
-        return df
-    boundary = (
-        df.select("line_no").orderBy("line_no").limit(int(max_rows)).agg(F.max("line_no").alias("cut"))
-    )
-    return df.join(F.broadcast(boundary), F.col("line_no") <= F.col("cut"), "left_semi")
-
-
 def feed_path(feeds_dir: str, feed: str) -> str:
     """Location of ``feed`` inside ``feeds_dir`` (a Parquet file or folder)."""
     return f"{feeds_dir.rstrip('/')}/{feed}.parquet"
@@ -146,7 +131,6 @@ def read_feed(
     feeds_dir: str,
     feed: str,
     *,
-    max_rows: int | None = None,
     skip_missing: bool = False,
 ) -> DataFrame:
     """Read one raw feed as stored, conformed to its declared schema.
@@ -159,7 +143,7 @@ def read_feed(
         if skip_missing:
             return spark.createDataFrame([], feed_schema(feed))
         raise MissingFeed(f"feed {feed} not found at {path}")
-    return cap_rows(conform(spark.read.parquet(path), feed), max_rows)
+    return conform(spark.read.parquet(path), feed)
 
 
 def clean_feed(df: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
@@ -198,7 +182,6 @@ def read_feeds(
     spark: SparkSession,
     feeds_dir: str,
     *,
-    max_rows: int | None = None,
     skip_missing: bool = False,
     with_locations: bool = False,
     tokens: tuple[str, ...] = NULL_TOKENS,
@@ -206,7 +189,7 @@ def read_feeds(
     """Read the patent, inventor and assignee feeds (and optionally locations)."""
 
     def one(feed: str) -> DataFrame:
-        raw = read_feed(spark, feeds_dir, feed, max_rows=max_rows, skip_missing=skip_missing)
+        raw = read_feed(spark, feeds_dir, feed, skip_missing=skip_missing)
         return clean_feed(raw, tokens)
 
     return Feeds(
