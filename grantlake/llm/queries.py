@@ -85,8 +85,7 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
-    docs = read_table(spark, tables, "documents")
-    return quality_rules.with_rules(docs, quality_rules.language_references(docs)).select("doc_id", "rules.*")
+    return quality_rules.verdicts(read_table(spark, tables, "documents")).select("doc_id", "rules.*")
 
 
 def packed_sequences(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:

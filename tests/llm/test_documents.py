@@ -87,6 +87,19 @@ def test_rules_keep_clean_and_reject_junk(spark, sf_small, small_docs):
     assert np.mean(kept[1]) > 0.97 and np.mean(kept[0]) < 0.2
 
 
+def test_copies_of_one_junk_text_do_not_move_the_references(spark, sf_small, small_docs):
+    good = spark.read.parquet(os.path.join(sf_small, "labels.parquet")).filter("quality = 1").select("doc_id")
+    clean = small_docs.filter("lang = 'de'").join(good, "doc_id", "left_semi").select("doc_id", "lang", "text")
+    # Made up: one text of symbols and numbers, on a third of the rows, and texts that repeat one word.
+    junk = " ".join(f"{n}%#{n * 7}|X" for n in range(80))
+    copies = spark.range(clean.count() // 2).selectExpr("-1 - id", "'de'", f"'{junk}'")
+    repeats = spark.range(20).selectExpr("-1000000 - id", "'de'", "repeat(concat('|', id, ' '), 90)")
+    rows = quality_rules.verdicts(clean.union(copies).union(repeats)).collect()
+    kept = [r["rules"]["kept"] for r in rows if r["doc_id"] >= 0 and not r["rules"]["base_failed"]]
+    assert len(kept) > 20 and np.mean(kept) > 0.97
+    assert not any(r["rules"]["kept"] for r in rows if r["doc_id"] < 0)
+
+
 def test_digests_and_next_documents(odd_docs, no_docs, small_docs):
     assert fingerprints.digest("abc") == fingerprints.digest("abc") != fingerprints.digest("abd")
     rows = {r["doc_id"]: r for r in fingerprints.compare_with_edits(small_docs).collect()}
