@@ -4,7 +4,8 @@ Two histograms describe a document: its characters by class and its words by
 the language whose common words they are. Each is compared with the average of
 every reference language by Jensen-Shannon distance; a document is kept when
 some language is close in both. Texts too short for a histogram to mean much are
-not judged by it. The averages count every distinct text once and leave out those
+not judged by it, nor are texts whose ``lang`` has no reference: nothing says what
+clean text of that language looks like. The averages count every distinct text once and leave out those
 that repeat themselves, so that copies of one bad text cannot move them. Everything
 is a DataFrame expression, and the texts are read once.
 """
@@ -158,12 +159,14 @@ def _judged(measured: DataFrame, q: str, references: dict[str, dict[str, float]]
     close = (
         f"{q}best.characters <= {rules.max_character_distance} AND {q}best.words <= {rules.max_word_distance}"
     )
+    df = df.withColumn(f"{q}judged", F.coalesce(F.col(f"{q}lang").isin(list(references)), F.lit(False)))
+    near = f"{q}n_words < {rules.min_words} OR NOT {q}judged OR coalesce({close}, true)"
     verdict = F.struct(
         *[F.col(f"{q}{c}").cast("long").alias(c) for c in _COUNTS],
         F.col(f"{q}best.characters").alias("character_distance"),
         F.col(f"{q}best.words").alias("word_distance"),
         F.col(f"{q}base_failed").alias("base_failed"),
-        F.expr(f"NOT {q}base_failed AND ({q}n_words < {rules.min_words} OR coalesce({close}, true))").alias("kept"),
+        F.expr(f"NOT {q}base_failed AND ({near})").alias("kept"),
     )
     return df.withColumn(f"{q}verdict", verdict)
 
@@ -175,9 +178,10 @@ def with_rules(docs: DataFrame, references: dict[str, dict[str, float]], rules:
     with a word that equal an earlier line) and n_repeat_words (words inside
     three-word windows that occur twice or more). ``base_failed`` marks texts
     under 50 words or with more than half their words in repeated windows.
-    ``kept`` is false for those and for texts far from every reference. Null
-    texts count as empty. Without references nothing is judged by distance. A
-    column already called ``rules`` is replaced.
+    ``kept`` is false for those, and for texts far from every reference if their
+    own ``lang`` is among the references. Texts of other or unknown languages
+    have to pass the base rules only. Null texts count as empty. A column already
+    called ``rules`` is replaced.
 
     Write the result before filtering on it: the steps build on each other, and
     Spark's optimizer copies them into every filter that it moves towards the scan.

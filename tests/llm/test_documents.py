@@ -100,6 +100,23 @@ def test_copies_of_one_junk_text_do_not_move_the_references(spark, sf_small, sma
     assert not any(r["rules"]["kept"] for r in rows if r["doc_id"] < 0)
 
 
+def test_languages_without_a_reference_are_not_judged_by_distance(spark, small_docs):
+    # Made up: a plain Polish text, and symbols said to be English.
+    polish = (
+        "Rano nad rzeką unosiła się mgła, a rybacy wracali do wsi z pełnymi sieciami. Dzieci biegły im naprzeciw, bo"
+        " każde chciało pierwsze zobaczyć połów. Stary młynarz siedział przed domem i opowiadał sąsiadom, jak dawniej"
+        " wyglądały zimy, kiedy lód trzymał aż do kwietnia. Wieczorem wszyscy spotykali się przy ogniu, śpiewali"
+        " piosenki oraz planowali pracę na następny dzień."
+    )
+    symbols = " ".join(f"{n}%#{n * 7}|X" for n in range(80))
+    rows = [(1, "pl", polish), (2, None, polish), (3, "en", symbols)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    references = quality_rules.language_references(small_docs.limit(400))
+    assert "en" in references and "pl" not in references
+    kept = {r["doc_id"]: r["rules"]["kept"] for r in quality_rules.with_rules(docs, references).collect()}
+    assert kept == {1: True, 2: True, 3: False}
+
+
 def test_digests_and_next_documents(odd_docs, no_docs, small_docs):
     assert fingerprints.digest("abc") == fingerprints.digest("abc") != fingerprints.digest("abd")
     rows = {r["doc_id"]: r for r in fingerprints.compare_with_edits(small_docs).collect()}
