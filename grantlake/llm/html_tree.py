@@ -18,8 +18,10 @@ SILENT = "script|style|template|noscript|svg|iframe|object|textarea|select|title
 #: Opening one of these ends an open element of the same row.
 SIBLINGS = [{"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}, {"thead", "tbody", "tfoot"}]
 
+# A self-closed svg is empty; the slash means nothing in the other silent elements.
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^\"'>]|\"[^\"]*\"|'[^']*')*/>"
+    rf"|<({SILENT})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>",
     re.S | re.I,
 )

@@ -194,6 +194,9 @@ def test_main_text_of_held_out_layouts():
         ("<nav><a href=x>menu</a></nav><main><h1>Title</h1><p>Text.</p><div class=ad>Buy", "Title\nText."),
         ("<article><p>cut off in a <em cla", "cut off in a"),
         ("<article><script>var a = '<p>no</p>';</script><!-- <p>no</p> --><p>yes", "yes"),
+        ("<article><p>One</p><svg class=\"i\"/><p>Two</p></article>", "One\nTwo"),
+        ("<article><p>One</p><svg a='>'><text>no</text></svg><svg/><p>Two</p></article>", "One\nTwo"),
+        ("<article><title-bar></title-bar><p>One</p><select-box></select-box><p>Two</p></article>", "One\nTwo"),
     ],
 )
 def test_main_text_of_broken_pages(page, text):
