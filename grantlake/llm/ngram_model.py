@@ -10,8 +10,9 @@ bits each. Sorted ranges of keys are written by separate tasks into the shared
 folder, and tasks that use the model map these files into memory.
 
 Probabilities are interpolated with absolute discounting down to the add-one
-word distribution, so every text has one. N-grams of two or more words are kept
-when they occur at least twice; what the others held goes to the back-off.
+word distribution, so every text has one. All n-grams are kept, also those seen
+once, which are most of them; with a higher ``min_count``, what the rarer ones held
+goes to the back-off.
 """
 
 from __future__ import annotations
@@ -194,7 +195,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
 
 def _count_grams(texts: DataFrame, model: NgramModel) -> DataFrame:
-    """Counts of n-grams one word longer than the model has; both shorter parts must be in it to occur twice."""
+    """Counts of n-grams one word longer than the model has; both shorter parts must be in it."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = Words(model.grams[0])
@@ -214,7 +215,7 @@ def _count_grams(texts: DataFrame, model: NgramModel) -> DataFrame:
     return texts.mapInPandas(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def train(docs: DataFrame, order: int = 2, min_count: int = 2) -> NgramModel:
+def train(docs: DataFrame, order: int = 2, min_count: int = 1) -> NgramModel:
     """Learn from every text of ``docs``; the driver handles only the list of files."""
     texts, folder = docs.select(whole_text().alias("text")), new_run_folder(docs.sparkSession, "ngrams")
     counts = materialize(_count_words(texts), "word-counts")

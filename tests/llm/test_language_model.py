@@ -48,6 +48,12 @@ def test_probabilities(spark, order):
         assert (10 ** p[ends]).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_pairs_seen_once_count(spark):
+    docs = spark.createDataFrame([(1, "red fox"), (2, "blue jay")], "doc_id int, text string")
+    rows = ngram_model.score(docs, ngram_model.train(docs)).collect()
+    assert all(r["score"] > r["base_score"] + 0.5 for r in rows)
+
+
 def test_odd_rows_and_held_out_gain(odd_docs, no_docs, small_docs):
     model = ngram_model.train(odd_docs)
     assert ngram_model.score(odd_docs, model).filter("score < 0").count() == 10
