@@ -37,7 +37,7 @@ def sentencepiece_encoding(spark: SparkSession, tables: str, tokenizers: str | N
     )
 
 
-def language_model_scores(spark: SparkSession, tables: str, order: int = 2) -> DataFrame:
+def language_model_scores(spark: SparkSession, tables: str, order: int = 3) -> DataFrame:
     """Log probability of every document under a model trained on six sevenths of them."""
     docs = read_table(spark, tables, "documents")
     model = ngram_model.train(docs.filter(id_remainder("doc_id", 7) != 2), order)

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from grantlake.llm import ngram_model
+from grantlake.llm import ngram_model, queries
 from grantlake.llm.elias_fano import EliasFano, encode
 
 
@@ -54,6 +54,14 @@ def test_pairs_seen_once_count(spark):
     assert all(r["score"] > r["base_score"] + 0.5 for r in rows)
 
 
+def test_document_scores_use_two_words_of_context(spark, tmp_path):
+    texts = ["a x b", "c x d"] * 30 + ["a x d"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    scores = {r["doc_id"]: r["score"] for r in queries.language_model_scores(spark, str(tmp_path)).collect()}
+    assert scores[0] > scores[60] + 0.5
+
+
 def test_odd_rows_and_held_out_gain(odd_docs, no_docs, small_docs):
     model = ngram_model.train(odd_docs)
     assert ngram_model.score(odd_docs, model).filter("score < 0").count() == 10
