@@ -47,9 +47,9 @@ def language_model_scores(spark: SparkSession, tables: str, order: int = 3) -> D
     )
 
 
-def document_shards(spark: SparkSession, tables: str, shard_count: int = 8) -> DataFrame:
-    """Place every document in one of ``shard_count`` shards of nearly equal bytes."""
-    placed = shards.shard_by_bytes(read_table(spark, tables, "documents"), shard_count)
+def document_shards(spark: SparkSession, tables: str, shard_count: int = 8, map_path: str | None = None) -> DataFrame:
+    """Place every document in one of ``shard_count`` shards of nearly equal bytes, by the slot map at ``map_path`` if given."""
+    placed = shards.shard_by_bytes(read_table(spark, tables, "documents"), shard_count, map_path=map_path)
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "map_version",

@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,23 @@ class SlotMap:
         return spark.createDataFrame(rows, "version int, virtual_slot int, shard int")
 
 
+def stored_map(spark, path: str) -> SlotMap | None:
+    """The latest version of the map kept at ``path``; None if there is none yet."""
+    try:
+        table = spark.read.schema("version int, virtual_slot int, shard int").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    version = table.agg(F.max("version")).first()[0]
+    if version is None:
+        return None
+    rows = sorted((r["virtual_slot"], r["shard"]) for r in table.filter(F.col("version") == version).collect())
+    if [slot for slot, _ in rows] != list(range(len(rows))):
+        raise ValueError(f"version {version} of the slot map at {path} does not hold every slot once")
+    return SlotMap(version, tuple(shard for _, shard in rows))
+
+
 def balanced_map(slot_bytes: dict[int, int], shard_count: int, slots: int = SLOTS) -> SlotMap:
     """Place slots from the heaviest down, each on the lightest shard so far."""
     loads = [(0, shard) for shard in range(shard_count)]
@@ -93,18 +111,29 @@ def slot_records(docs: DataFrame, slots: int = SLOTS) -> DataFrame:
     )
 
 
-def shard_by_bytes(docs: DataFrame, shard_count: int, slots: int = SLOTS) -> DataFrame:
+def shard_by_bytes(docs: DataFrame, shard_count: int, slots: int = SLOTS, map_path: str | None = None) -> DataFrame:
     """Assign every row to a shard so that shards hold nearly equal bytes.
 
     Returns doc_id, size, text_crc32, virtual_slot, shard, map_version and
     slot, the row's place in its shard, gapless from 0. The driver sees one
     row per virtual slot. An empty table gives an empty result.
+
+    With ``map_path``, the map kept there is rebalanced instead of made anew, so
+    that most slots stay in their shards when the table has grown; a changed map
+    is added there as the next version. A kept map also sets the number of slots.
     """
     spark = docs.sparkSession
+    current = stored_map(spark, map_path) if map_path else None
+    slots = len(current.shards) if current else slots
     records = materialize(slot_records(docs, slots), "shard-records")
     per_slot = records.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows"))
     totals = {r["virtual_slot"]: (r["bytes"], r["rows"]) for r in per_slot.collect()}
-    placed = balanced_map({slot: size for slot, (size, _) in totals.items()}, shard_count, slots)
+    slot_bytes = {slot: size for slot, (size, _) in totals.items()}
+    placed = rebalance(current, slot_bytes, shard_count) if current else balanced_map(slot_bytes, shard_count, slots)
+    if current and placed.shards == current.shards:
+        placed = current
+    elif map_path:
+        placed.table(spark).coalesce(1).write.mode("append").parquet(map_path)
     begun, starts = [0] * shard_count, []
     for slot, shard in enumerate(placed.shards):
         starts.append((slot, shard, placed.version, begun[shard]))

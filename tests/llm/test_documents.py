@@ -41,6 +41,20 @@ def test_rebalancing_moves_few_slots():
     assert set(shards.rebalance(more, sizes, 4).shards) == set(range(4))
 
 
+def test_a_kept_map_holds_most_rows_in_place(small_docs, tmp_path):
+    path = str(tmp_path / "map")
+    place = lambda docs: {r["doc_id"]: r for r in shards.shard_by_bytes(docs, 8, map_path=path).collect()}
+    some = small_docs.filter("doc_id % 10 > 0")
+    first, same, grown = place(some), place(some), place(small_docs)
+    assert same == first and {r["map_version"] for r in first.values()} == {1}
+    assert {r["map_version"] for r in grown.values()} == {2}
+    assert np.mean([grown[k]["shard"] == r["shard"] for k, r in first.items()]) > 0.9
+    sizes = Counter()
+    for r in grown.values():
+        sizes[r["shard"]] += r["size"]
+    assert max(sizes.values()) - min(sizes.values()) < 0.01 * min(sizes.values())
+
+
 def test_classifier_on_held_out_labels(spark, sf_small, small_docs, odd_docs, no_docs):
     labels = spark.read.parquet(os.path.join(sf_small, "labels.parquet"))
     model = quality_classifier.train(small_docs, labels.filter("doc_id % 3 > 0"))
