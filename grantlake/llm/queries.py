@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.llm import fingerprints, html_content, ngram_model, packing, quality_classifier, quality_rules
-from grantlake.llm import sentencepiece_scan, shards, simhash
+from grantlake.llm import sentencepiece_scan, shards, simhash, warc_bundles
 from grantlake.llm.common import id_remainder, read_table
+from grantlake.session import new_run_folder
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -92,3 +93,11 @@ def packed_sequences(spark: SparkSession, tables: str, tokenizers: str | None =
     """Pack the tokens of every document into sequences of at most 2048."""
     model = tokenizer_file("word_bpe_49k.json", tokenizers)
     return packing.pack_documents(read_table(spark, tables, "documents"), model)
+
+
+def page_archive(spark: SparkSession, tables: str) -> DataFrame:
+    """Write every web page to a WARC archive in the shared folder, and list the records read back from it.
+
+    (page_id, payload_bytes, payload_digest, record_type, refers_to, url).
+    """
+    return warc_bundles.archived_pages(read_table(spark, tables, "pages"), new_run_folder(spark, "warc"))
