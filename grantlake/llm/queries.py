@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.llm import fingerprints, html_content, ngram_model, packing, quality_classifier, quality_rules
-from grantlake.llm import sentencepiece_scan, shards, simhash, warc_bundles
+from grantlake.llm import ranked_search, sentencepiece_scan, shards, simhash, warc_bundles
 from grantlake.llm.common import id_remainder, read_table
 from grantlake.session import new_run_folder
 
@@ -101,3 +101,8 @@ def page_archive(spark: SparkSession, tables: str) -> DataFrame:
     (page_id, payload_bytes, payload_digest, record_type, refers_to, url).
     """
     return warc_bundles.archived_pages(read_table(spark, tables, "pages"), new_run_folder(spark, "warc"))
+
+
+def benchmark_matches(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The documents that best match each benchmark item, to find passages that leaked into the corpus."""
+    return ranked_search.search(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"), k)
