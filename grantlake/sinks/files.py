@@ -67,6 +67,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(p))
 
 
+def finished_folders(spark: SparkSession, table: str) -> list[str]:
+    """Names of the folders directly under ``table`` that a Spark job has written to the end."""
+    fs, pattern = _fs(spark, f"{table}/*/_SUCCESS")
+    return sorted(status.getPath().getParent().getName() for status in fs.globStatus(pattern) or [])
+
+
 def move_single_part(spark: SparkSession, folder: str, suffix: str, target: str) -> bool:
     """Move the one ``part-*`` file of a Spark output ``folder`` to ``target``.
 

@@ -20,9 +20,13 @@ POINTER = "_CURRENT"
 
 
 def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> int:
-    """Write ``df`` as Parquet and return its row count, observed during the write."""
+    """Write ``df`` as Parquet and return its row count, observed during the write.
+
+    A ``_SUCCESS`` file in the folder says that the write has ended.
+    """
     obs = Observation()
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -10,8 +10,8 @@ keyed tables (see :mod:`grantlake.operators.merge`):
   rows arrive in line order and each batch keeps its smallest line per key);
 * link rows whose patent or entity has not arrived yet wait in a pending
   table and are matched again on every later batch;
-* per-year, per-company and per-inventor counts are upserted from the rows a
-  batch newly inserts.
+* per-year, per-company and per-inventor counts of the rows that a batch newly
+  inserts are appended, and summed when they are read.
 
 Every write is keyed by the micro-batch id, so a batch re-run after a failure
 replaces its own partial output; the stream's checkpoint records which
@@ -32,7 +32,6 @@ from grantlake.model import COMPANIES, INVENTORS, MAX_NAME_LENGTH, PATENT_COMPAN
 from grantlake.operators.dedup import first_row_by_key
 from grantlake.operators.merge import KeyedStore, new_keys_only
 from grantlake.plans.load import clean_patents, valid_key
-from grantlake.sinks.files import list_names
 from grantlake.sources.feeds import ASSIGNEE_FEED, INVENTOR_FEED, PATENT_FEED, feed_schema
 
 ENVELOPE = ["feed", "line_no", "patent_id", "entity_id", "a", "b"]
@@ -93,11 +92,11 @@ class StreamMerger:
             inv_new = self._links(store, batch, batch_id, INVENTOR_FEED, PATENT_INVENTORS, INVENTORS, "inventor_id")
             com_new = self._links(store, batch, batch_id, ASSIGNEE_FEED, PATENT_COMPANIES, COMPANIES, "company_id")
             if self.derived.year_counts:
-                self._upsert_counts(store, YEAR_COUNTS, batch_id, new_patents.filter("year > 0"), ["year"])
+                self._add_counts(store, YEAR_COUNTS, batch_id, new_patents.filter("year > 0"), ["year"])
             if self.derived.company_counts:
-                self._upsert_counts(store, COMPANY_COUNTS, batch_id, com_new, ["company_id"])
+                self._add_counts(store, COMPANY_COUNTS, batch_id, com_new, ["company_id"])
             if self.derived.inventor_counts:
-                self._upsert_counts(store, INVENTOR_COUNTS, batch_id, inv_new, ["inventor_id"])
+                self._add_counts(store, INVENTOR_COUNTS, batch_id, inv_new, ["inventor_id"])
         finally:
             batch.unpersist()
 
@@ -108,7 +107,7 @@ class StreamMerger:
         )
         first = first_row_by_key(rows.filter(valid_key("patent_id")), ["patent_id"], ["patent_title", "patent_date"])
         store.insert_if_absent(PATENTS, batch_id, clean_patents(first), ["patent_id"])
-        return store.spark.read.parquet(f"{store.root}/{PATENTS}/batch={batch_id}")
+        return store.read_batches(PATENTS, [batch_id])
 
     @staticmethod
     def _entities(store: KeyedStore, batch: DataFrame, batch_id: int) -> None:
@@ -131,7 +130,6 @@ class StreamMerger:
         store: KeyedStore, batch: DataFrame, batch_id: int, feed: str, table: str, parents: str, key: str
     ) -> DataFrame:
         """Match this batch's and all pending links; return the rows newly inserted."""
-        spark = store.spark
         fresh = (
             batch.filter((F.col("feed") == feed) & valid_key("patent_id") & valid_key("entity_id"))
             .select("patent_id", F.col("entity_id").alias(key))
@@ -156,27 +154,18 @@ class StreamMerger:
             waiting = waiting.join(rejected, key, "left_anti")
         store.write_batch(pending_table, batch_id, waiting)
         candidates.unpersist()
-        return spark.read.parquet(f"{store.root}/{table}/batch={batch_id}")
+        return store.read_batches(table, [batch_id])
 
     @staticmethod
-    def _upsert_counts(store: KeyedStore, table: str, batch_id: int, new_rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add this batch's new rows per key to the latest version of a count table."""
-        increments = new_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("patent_count"))
-        previous = _latest_version(store, table, batch_id)
-        merged = increments if previous is None else previous.unionByName(increments)
-        totals = merged.groupBy(*keys).agg(F.sum("patent_count").cast("long").alias("patent_count"))
-        store.write_batch(table, batch_id, totals)
+    def _add_counts(store: KeyedStore, table: str, batch_id: int, new_rows: DataFrame, keys: Sequence[str]) -> None:
+        """Append how many rows per key this batch has inserted."""
+        store.write_batch(table, batch_id, new_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("patent_count")))
 
 
 def _latest_version(store: KeyedStore, table: str, before: int) -> DataFrame | None:
     """The newest version (highest batch id below ``before``) of a versioned table."""
-    versions = sorted(
-        int(n.split("=", 1)[1]) for n in list_names(store.spark, f"{store.root}/{table}") if n.startswith("batch=")
-    )
-    versions = [v for v in versions if v < before]
-    if not versions:
-        return None
-    return store.spark.read.parquet(f"{store.root}/{table}/batch={versions[-1]}")
+    versions = store.batches(table, before)
+    return store.read_batches(table, versions[-1:]) if versions else None
 
 
 def run_feed_stream(
@@ -215,6 +204,7 @@ def stored(spark: SparkSession, store_root: str, table: str) -> DataFrame | None
     return df
 
 
-def latest_counts(spark: SparkSession, store_root: str, table: str) -> DataFrame | None:
-    """The current version of a count table kept by the stream."""
-    return _latest_version(KeyedStore(spark, store_root), table, 1 << 62)
+def total_counts(spark: SparkSession, store_root: str, table: str, key: str) -> DataFrame | None:
+    """(key, patent_count): the counts of all batches in a count table, summed."""
+    counts = KeyedStore(spark, store_root).stored(table)
+    return None if counts is None else counts.groupBy(key).agg(F.sum("patent_count").alias("patent_count"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grantlake.model import COMPANIES, INVENTORS, MODEL_TABLES
 from grantlake.plans.analytics import with_growth
-from grantlake.streaming.loader import COMPANY_COUNTS, INVENTOR_COUNTS, YEAR_COUNTS, latest_counts, stored
+from grantlake.streaming.loader import COMPANY_COUNTS, INVENTOR_COUNTS, YEAR_COUNTS, stored, total_counts
 
 
 def model_counts(spark: SparkSession, store_root: str) -> DataFrame:
@@ -21,7 +21,7 @@ def model_counts(spark: SparkSession, store_root: str) -> DataFrame:
 
 def yearly_trends(spark: SparkSession, store_root: str) -> DataFrame:
     """Patents per year with previous year and growth, from the streamed counts."""
-    counts = latest_counts(spark, store_root, YEAR_COUNTS)
+    counts = total_counts(spark, store_root, YEAR_COUNTS, "year")
     if counts is None:
         return spark.createDataFrame([], "year int, patent_count bigint, previous_year_count bigint, yoy_growth double")
     return (
@@ -33,7 +33,7 @@ def yearly_trends(spark: SparkSession, store_root: str) -> DataFrame:
 
 def top_companies(spark: SparkSession, store_root: str, k: int = 10) -> DataFrame:
     """The company leaderboard from the streamed per-company counts."""
-    counts = latest_counts(spark, store_root, COMPANY_COUNTS)
+    counts = total_counts(spark, store_root, COMPANY_COUNTS, "company_id")
     if counts is None:
         return spark.createDataFrame([], "company_id string, name string, patent_count bigint")
     top = counts.orderBy(F.desc("patent_count"), "company_id").limit(k)
@@ -45,7 +45,7 @@ def top_companies(spark: SparkSession, store_root: str, k: int = 10) -> DataFram
 
 def inventor_counts(spark: SparkSession, store_root: str) -> DataFrame:
     """Per linked inventor: name and patent count, from the streamed counts."""
-    counts = latest_counts(spark, store_root, INVENTOR_COUNTS)
+    counts = total_counts(spark, store_root, INVENTOR_COUNTS, "inventor_id")
     if counts is None:
         return spark.createDataFrame([], "inventor_id string, name string, patent_count bigint")
     names = stored(spark, store_root, INVENTORS).select("inventor_id", "name")
