@@ -40,7 +40,8 @@ from grantlake.sinks.files import exists
 from grantlake.sinks.json import write_json_document
 from grantlake.sinks.snapshots import current_snapshot, new_snapshot, publish, read_table, write_counted
 from grantlake.plans.model_sql import with_model
-from grantlake.sources.feeds import read_feeds
+from grantlake.sources.feeds import ASSIGNEE_FEED, INVENTOR_FEED, PATENT_FEED, read_feeds
+from grantlake.sources.text_feeds import land_text_feeds
 
 
 class RejectedRows(RuntimeError):
@@ -229,6 +230,17 @@ def end_to_end_run(spark: SparkSession, feeds_dir: str, run_root: str, generated
     return _counts(spark, "artifact", artifacts)
 
 
+def text_feeds_run(spark: SparkSession, text_dir: str, run_root: str, generated_at: str) -> DataFrame:
+    """:func:`end_to_end_run` over tab-separated feeds, landed first as tables under ``run_root``.
+
+    ``text_dir`` holds a folder of text files per feed. A missing feed raises
+    before anything is written.
+    """
+    landed = f"{run_root.rstrip('/')}/landed"
+    land_text_feeds(spark, text_dir, landed, [PATENT_FEED, INVENTOR_FEED, ASSIGNEE_FEED])
+    return end_to_end_run(spark, landed, run_root, generated_at)
+
+
 def model_integrity(spark: SparkSession, model_root: str, fail: bool = True) -> DataFrame:
     """Check the published model; raise IntegrityError on any violation when ``fail``."""
     report = check_model_integrity(spark, read_model(spark, model_root))
