@@ -23,9 +23,12 @@ from grantlake.model import (
     SCHEMAS,
     Model,
 )
+from grantlake.operators.skew import split_join
 from grantlake.plans import analytics, reports
 from grantlake.plans.audit import assert_integrity, check_model_integrity
 from grantlake.plans.load import (
+    DEFAULT_OPTIONS,
+    LoadOptions,
     link_candidates,
     load_companies,
     load_inventors,
@@ -55,7 +58,10 @@ def _counts(spark: SparkSession, name_col: str, counts: list[tuple[str, int]]) -
 def read_model(spark: SparkSession, model_root: str) -> Model:
     """The model tables of the current snapshot under ``model_root``."""
     t = {name: read_table(spark, model_root, name, SCHEMAS[name]) for name in MODEL_TABLES}
-    return Model(t[PATENTS], t[INVENTORS], t[COMPANIES], t[PATENT_INVENTORS], t[PATENT_COMPANIES])
+    return Model(
+        t[PATENTS], t[INVENTORS], t[COMPANIES], t[PATENT_INVENTORS], t[PATENT_COMPANIES],
+        inventor_keys=t[PATENT_INVENTORS].select("inventor_id"), company_keys=t[PATENT_COMPANIES].select("company_id"),
+    )
 
 
 def etl_full_load(
@@ -65,6 +71,7 @@ def etl_full_load(
     *,
     skip_missing: bool = False,
     strict: bool = False,
+    options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Full refresh of the model under ``model_root`` from the feeds in ``feeds_dir``.
 
@@ -79,15 +86,15 @@ def etl_full_load(
     counts: list[tuple[str, int]] = []
     # Partitioned by year: year filters in the analyses prune whole folders. Rebalancing
     # first gives each year a few large files instead of one from every task.
-    by_year = load_patents(feeds.patents).hint("rebalance", "year")
+    by_year = load_patents(feeds.patents, options).hint("rebalance", "year")
     counts.append((PATENTS, write_counted(by_year, f"{snap}/{PATENTS}", partition_by=["year"])))
-    counts.append((INVENTORS, write_counted(load_inventors(feeds.inventors), f"{snap}/{INVENTORS}")))
+    counts.append((INVENTORS, write_counted(load_inventors(feeds.inventors, options=options), f"{snap}/{INVENTORS}")))
     counts.append((COMPANIES, write_counted(load_companies(feeds.assignees), f"{snap}/{COMPANIES}")))
     patents = spark.read.schema(SCHEMAS[PATENTS]).parquet(f"{snap}/{PATENTS}")
     inv_links = keep_loaded(
         link_candidates(feeds.inventors, "inventor_id", "inventor_id"),
         patents,
-        rejected_inventors(feeds.inventors),
+        rejected_inventors(feeds.inventors, options),
         "inventor_id",
     )
     com_links = keep_loaded(
@@ -103,7 +110,7 @@ def etl_full_load(
         inv_links,
         com_links,
     )
-    rejects = quarantine_rejects(feeds, model)
+    rejects = quarantine_rejects(feeds, model, options)
     if strict and not rejects.isEmpty():
         first = rejects.orderBy("feed", "line_no").first()
         raise RejectedRows(f"{first['feed']} line {first['line_no']}: {first['reason']}")
@@ -114,6 +121,13 @@ def etl_full_load(
     return _counts(spark, "table_name", counts)
 
 
+def dated_inventor_links(model: Model) -> DataFrame:
+    """Every patent-inventor link with the patent's date and the inventor's name."""
+    dated = model.patent_inventors.join(model.patents.select("patent_id", "filing_date", "year"), "patent_id")
+    named = split_join(dated, model.inventors.select("inventor_id", "name"), "inventor_id", "inner", model.hot_inventors)
+    return named.select("patent_id", "inventor_id", "filing_date", "year", "name")
+
+
 STANDARD_RESULTS = (
     "top_inventors",
     "top_companies",

@@ -15,11 +15,12 @@ Inputs are :class:`grantlake.sources.feeds.Feeds` with null tokens applied.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlake.functions.dates import strict_iso_date, year_or_zero
+from grantlake.functions.dates import first_fitting_date, year_or_zero
 from grantlake.functions.names import full_name
 from grantlake.functions.nulls import NULL_TOKENS
 from grantlake.model import MAX_KEY_LENGTH, MAX_NAME_LENGTH, Model
@@ -28,6 +29,26 @@ from grantlake.plans.model_sql import normalized_feed_sql, with_model
 from grantlake.sources.feeds import ASSIGNEE_FEED, FEED_COLUMNS, INVENTOR_FEED, PATENT_FEED, Feeds, read_feeds
 
 
+@dataclass(frozen=True)
+class LoadOptions:
+    """How a load reads dates and names.
+
+    A date is read by the first of ``date_layouts`` that fits it exactly.
+    ``missing_name`` stands in for each missing part of an inventor's name; by
+    default a missing part is left out.
+    """
+
+    date_layouts: tuple[str, ...] = ("yyyy-MM-dd",)
+    missing_name: str | None = None
+
+
+DEFAULT_OPTIONS = LoadOptions()
+
+
+def _inventor_name(options: LoadOptions) -> Column:
+    return full_name("disambig_inventor_name_first", "disambig_inventor_name_last", options.missing_name)
+
+
 def valid_key(col: str) -> Column:
     """A key that is present and at most MAX_KEY_LENGTH characters long."""
     return F.col(col).isNotNull() & (F.length(F.col(col)) <= MAX_KEY_LENGTH)
@@ -42,9 +63,9 @@ def first_patent_rows(patent_feed: DataFrame, columns: Sequence[str]) -> DataFra
     return first_row_by_key(rows, ["patent_id"], list(columns))
 
 
-def clean_patents(first_rows: DataFrame) -> DataFrame:
+def clean_patents(first_rows: DataFrame, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
     """First patent rows -> ``patents`` (title default, strict date, year or 0)."""
-    filing_date = strict_iso_date("patent_date")
+    filing_date = first_fitting_date("patent_date", options.date_layouts)
     return first_rows.select(
         "patent_id",
         F.coalesce(F.col("patent_title"), F.lit("")).alias("title"),
@@ -54,15 +75,15 @@ def clean_patents(first_rows: DataFrame) -> DataFrame:
     )
 
 
-def load_patents(patent_feed: DataFrame) -> DataFrame:
+def load_patents(patent_feed: DataFrame, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
     """``patents``: one row per valid patent id, values from its first row."""
-    return clean_patents(first_patent_rows(patent_feed, ["patent_title", "patent_date"]))
+    return clean_patents(first_patent_rows(patent_feed, ["patent_title", "patent_date"]), options)
 
 
 # -------------------------------------------------------------- inventors
 
 
-def inventor_first_rows(inventor_feed: DataFrame) -> DataFrame:
+def inventor_first_rows(inventor_feed: DataFrame, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Each valid inventor id with its first row's ordinal and built name.
 
     The patent id of the row does not matter: inventors are loaded even when
@@ -77,7 +98,7 @@ def inventor_first_rows(inventor_feed: DataFrame) -> DataFrame:
     return first.select(
         "inventor_id",
         "line_no",
-        full_name("disambig_inventor_name_first", "disambig_inventor_name_last").alias("name"),
+        _inventor_name(options).alias("name"),
         "location_id",
     )
 
@@ -88,7 +109,9 @@ def location_countries(location_feed: DataFrame) -> DataFrame:
     return first.select("location_id", F.col("disambig_country").alias("country"))
 
 
-def load_inventors(inventor_feed: DataFrame, location_feed: DataFrame | None = None) -> DataFrame:
+def load_inventors(
+    inventor_feed: DataFrame, location_feed: DataFrame | None = None, options: LoadOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """``inventors``: one row per valid inventor id whose first-row name fits.
 
     ``country`` is blank by default. Given ``location_feed``, it is the country
@@ -96,7 +119,7 @@ def load_inventors(inventor_feed: DataFrame, location_feed: DataFrame | None = N
     missing, unknown or has no country). The place table is joined without a
     hint, so Spark broadcasts it only when its measured size allows.
     """
-    first = inventor_first_rows(inventor_feed).filter(F.length("name") <= MAX_NAME_LENGTH)
+    first = inventor_first_rows(inventor_feed, options).filter(F.length("name") <= MAX_NAME_LENGTH)
     if location_feed is None:
         return first.select("inventor_id", "name", F.lit("").alias("country"))
     places = location_countries(location_feed)
@@ -157,10 +180,9 @@ def _first_name_too_long(feed: DataFrame, key: str, name: Column) -> DataFrame:
     return firsts.filter("first = long").select(key)
 
 
-def rejected_inventors(inventor_feed: DataFrame) -> DataFrame:
+def rejected_inventors(inventor_feed: DataFrame, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Valid inventor ids left out because their first-row name is too long."""
-    name = full_name("disambig_inventor_name_first", "disambig_inventor_name_last")
-    return _first_name_too_long(inventor_feed, "inventor_id", name)
+    return _first_name_too_long(inventor_feed, "inventor_id", _inventor_name(options))
 
 
 def rejected_companies(assignee_feed: DataFrame) -> DataFrame:
@@ -256,7 +278,7 @@ def _link_rejects(
     )
 
 
-def quarantine_rejects(feeds: Feeds, model: Model | None = None) -> DataFrame:
+def quarantine_rejects(feeds: Feeds, model: Model | None = None, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Every feed row the load drops for a defect, with the first reason that applies.
 
     Reasons: missing_key, key_too_long, name_too_long (first row of an entity
@@ -278,7 +300,7 @@ def quarantine_rejects(feeds: Feeds, model: Model | None = None) -> DataFrame:
         INVENTOR_FEED,
         "inventor_id",
         patents,
-        inventor_first_rows(feeds.inventors),
+        inventor_first_rows(feeds.inventors, options),
         "inventor_id",
         "orphan_inventor",
     )

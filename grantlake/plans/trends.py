@@ -84,7 +84,7 @@ def first_time_inventors_per_year(model: Model) -> DataFrame:
     )
 
 
-def _dated_first_rows(patent_feed: DataFrame, columns: list[str]) -> DataFrame:
+def dated_first_rows(patent_feed: DataFrame, columns: list[str]) -> DataFrame:
     first = first_patent_rows(patent_feed, ["patent_date", *columns])
     return first.withColumn("filing_date", strict_iso_date("patent_date")).withColumn(
         "year", year_or_zero("filing_date")
@@ -93,7 +93,7 @@ def _dated_first_rows(patent_feed: DataFrame, columns: list[str]) -> DataFrame:
 
 def patent_type_mix_by_year(patent_feed: DataFrame) -> DataFrame:
     """Per year and first-row patent type: patents and share of the year's patents."""
-    rows = _dated_first_rows(patent_feed, ["patent_type"]).filter("year > 0")
+    rows = dated_first_rows(patent_feed, ["patent_type"]).filter("year > 0")
     counts = rows.groupBy("year", "patent_type").agg(F.count(F.lit(1)).alias("patent_count"))
     # One row per (year, type): the per-year window holds a handful of rows.
     total = F.sum("patent_count").over(Window.partitionBy("year"))
@@ -102,7 +102,7 @@ def patent_type_mix_by_year(patent_feed: DataFrame) -> DataFrame:
 
 def claims_by_year(patent_feed: DataFrame) -> DataFrame:
     """Per year: patents, those with a usable claim count, mean and maximum claims."""
-    rows = _dated_first_rows(patent_feed, ["num_claims"]).filter("year > 0")
+    rows = dated_first_rows(patent_feed, ["num_claims"]).filter("year > 0")
     claims = F.when(F.col("num_claims").rlike(r"^[0-9]+\z"), F.expr("try_cast(num_claims AS BIGINT)"))
     return (
         rows.withColumn("claims", claims)
@@ -118,7 +118,7 @@ def claims_by_year(patent_feed: DataFrame) -> DataFrame:
 
 def late_arrivals(patent_feed: DataFrame, days: int = 7) -> DataFrame:
     """Patents whose first row came in a release more than ``days`` after grant."""
-    rows = _dated_first_rows(patent_feed, ["filename"]).withColumn("release_date", release_date("filename"))
+    rows = dated_first_rows(patent_feed, ["filename"]).withColumn("release_date", release_date("filename"))
     late = F.datediff("release_date", "filing_date")
     return rows.filter(F.col("filing_date").isNotNull() & F.col("release_date").isNotNull() & (late > days)).select(
         "patent_id", "filing_date", "release_date", late.cast("int").alias("days_late")

@@ -2,8 +2,9 @@
 
 ``feeds_dir`` is a folder holding the raw feeds as Parquet
 (``patent_feed.parquet``, ``inventor_feed.parquet``, ``assignee_feed.parquet``
-and ``location_feed.parquet``). Every function reads the feeds, builds the
-model lazily and returns the query's DataFrame; nothing is collected.
+and ``location_feed.parquet``). Every function reads the feeds and returns the
+query's DataFrame. Most are lazy; jobs, graphs, full rankings and the search for
+hot keys run Spark jobs while the query is built.
 """
 
 from __future__ import annotations
@@ -17,16 +18,23 @@ from grantlake.plans import (
     analytics,
     approx,
     audit,
+    cube,
+    documents,
     entities,
     geography,
+    history,
     incremental,
     jobs,
+    moves,
     network,
     organizations,
+    profile,
     reports,
+    terms,
     trends,
 )
 from grantlake.plans.load import (
+    LoadOptions,
     build_model,
     load_companies,
     load_inventors,
@@ -35,7 +43,10 @@ from grantlake.plans.load import (
     quarantine_rejects,
 )
 from grantlake.session import new_run_folder
+from grantlake.sinks.catalog import create_model_tables as create_tables
+from grantlake.sinks.catalog import describe_relations
 from grantlake.sinks.csv import read_csv_file, write_csv_file
+from grantlake.sinks.snapshots import current_snapshot
 from grantlake.sources.feeds import (
     ASSIGNEE_FEED,
     INVENTOR_FEED,
@@ -413,3 +424,54 @@ def organization_patent_counts(spark: SparkSession, feeds_dir: str) -> DataFrame
 def owner_country_shares(spark: SparkSession, feeds_dir: str) -> DataFrame:
     feeds = read_feeds(spark, feeds_dir, with_locations=True)
     return geography.owner_country_shares(feeds, build_model(feeds))
+
+
+# ------------------------------------------------- records, cubes and careers
+
+
+def create_model_tables(spark: SparkSession, feeds_dir: str, database: str = "patent_model") -> DataFrame:
+    """Load the feeds, create the SQL tables and the summary view, and list their columns and row counts."""
+    root = _loaded_model_root(spark, feeds_dir, "tables")
+    relations = create_tables(spark, current_snapshot(spark, f"{root}/model"), database)
+    return describe_relations(spark, relations)
+
+
+def load_with_options(
+    spark: SparkSession,
+    feeds_dir: str,
+    date_layouts: tuple[str, ...] = ("yyyy-MM-dd", "yyyy/MM/dd", "yyyyMMdd", "dd/MM/yyyy"),
+    missing_name: str | None = "nan",
+) -> DataFrame:
+    """Full load of feeds with other date layouts and name rules; returns the dated, named inventor links."""
+    root = _loaded_model_root(spark, feeds_dir, "options", options=LoadOptions(date_layouts, missing_name))
+    return jobs.dated_inventor_links(jobs.read_model(spark, f"{root}/model"))
+
+
+def patent_version_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    feed = read_feeds(spark, feeds_dir).patents
+    return history.publish_patent_versions(spark, feed, new_run_folder(spark, "history"))
+
+
+def patent_documents(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    feeds = read_feeds(spark, feeds_dir)
+    records = documents.patent_documents(feeds, build_model(feeds))
+    return documents.export_patent_documents(spark, records, new_run_folder(spark, "documents"))
+
+
+def dashboard_cube(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    feeds = read_feeds(spark, feeds_dir, with_locations=True)
+    located = build_model(feeds, country_from_locations=True)
+    return cube.publish_patent_cube(spark, feeds, located, new_run_folder(spark, "cube"))
+
+
+def profile_feeds(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    names = (PATENT_FEED, INVENTOR_FEED, ASSIGNEE_FEED, LOCATION_FEED)
+    return profile.profile_feeds({name: clean_feed(read_feed(spark, feeds_dir, name)) for name in names})
+
+
+def inventor_moves(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return moves.inventor_moves(_model(spark, feeds_dir))
+
+
+def title_term_trends(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return terms.title_term_trends(_model(spark, feeds_dir))
