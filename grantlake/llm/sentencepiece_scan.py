@@ -32,9 +32,12 @@ State = tuple[int, int]
 
 
 class Vocabulary(dict):
-    """Pieces of a byte-pair SentencePiece model, and the ids of strings without inner spaces."""
+    """Pieces of a byte-pair SentencePiece model, and the ids of strings without inner spaces.
 
-    limit = 1_000_000
+    Strings and neighbours are remembered, ``limit`` of each at most: some 150 MB together.
+    """
+
+    limit = 300_000
 
     def __init__(self, model_file: str):
         from sentencepiece import SentencePieceProcessor
@@ -58,13 +61,16 @@ class Vocabulary(dict):
 
     def _merged(self, text: str) -> list[str]:
         """Merge neighbours by best score until no merge is left."""
-        parts = list(text)
+        parts, scores = list(text), self.scores
         while True:
-            options = [(self.scores[x + y], -k) for k, (x, y) in enumerate(zip(parts, parts[1:])) if x + y in self.scores]
-            if not options:
+            best, at = None, 0
+            for k in range(len(parts) - 1):
+                score = scores.get(parts[k] + parts[k + 1])
+                if score is not None and (best is None or score > best):
+                    best, at = score, k
+            if best is None:
                 return parts
-            k = -max(options)[1]
-            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def stable(self, left: str, right: str) -> bool:
         """Whether the two pieces stay as they are when they stand side by side."""
@@ -79,21 +85,26 @@ class Vocabulary(dict):
         return len(text) == 1 or text in self.ids
 
     def pieces(self, text: str) -> list[str]:
-        """The only path of stable neighbours from one end of ``text`` to the other."""
-        last: list[str | None] = [""] + [None] * len(text)
-        for end in range(1, len(text) + 1):
-            for start in range(max(0, end - self.longest), end):
-                before = last[start]
-                if before is None or not self.is_piece(text[start:end]):
+        """The only path of stable neighbours from one end of ``text`` to the other.
+
+        The longest piece is tried first. No place is reached by two paths, so going
+        back costs no more than trying every piece once.
+        """
+        ids, known, size, longest = self.ids, self._stable, len(text), self.longest
+        path, before, start, end = [], None, 0, min(size, longest)
+        while start < size:
+            piece = text[start:end]
+            if piece in ids or end - start == 1:
+                stable = before is None or known.get((before, piece))
+                if stable or stable is None and self.stable(before, piece):
+                    path.append(piece)
+                    before, start, end = piece, end, min(size, end + longest)
                     continue
-                if not start or self.stable(before, text[start:end]):
-                    last[end] = text[start:end]
-                    break
-        path, end = [], len(text)
-        while end:
-            path.append(last[end])
-            end -= len(last[end])
-        return path[::-1]
+            elif end == start:
+                start -= len(path.pop())
+                before = path[-1] if path else None
+            end -= 1
+        return path
 
     def piece_ids(self, pieces: list[str]) -> list[int]:
         """Ids of pieces; a character the vocabulary lacks becomes its UTF-8 bytes."""
@@ -107,9 +118,11 @@ class Vocabulary(dict):
         return found
 
     def __missing__(self, unit: str) -> list[int]:
-        if len(self) >= self.limit:
-            self.clear()
-        self[unit] = found = self.piece_ids(self.pieces(unit))
+        found = self.piece_ids(self.pieces(unit))
+        if len(unit) <= 64:
+            if len(self) >= self.limit:
+                self.clear()
+            self[unit] = found
         return found
 
 
@@ -220,14 +233,16 @@ def trace_chunk(text: str, left: int, right: int, entry: int, exit_: int, vocab:
 
 def _encode_long(rows: DataFrame, model_file: str, chunk: int) -> DataFrame:
     """(row, ids) for (row, text): chunks become matrices, then edge pieces, then ids."""
-    reach = 64  # longer than any piece, so that a chunk sees the pieces that cross its edges
+    reach = vocabulary(model_file).longest  # so that a chunk sees all pieces that may cross its edges
+    # A chunk takes about half a second, so each few get a task.
+    tasks = 1 + int(rows.select(F.sum(F.char_length("text"))).first()[0] or 0) // (4 * chunk)
     cuts = F.posexplode(F.expr(f"sequence(0, char_length(t) - 1, {chunk})")).alias("part", "at")
     spaced = rows.select("row", F.concat(F.lit("▁"), F.translate("text", " ", "▁")).alias("t"))
     parts = spaced.select("row", "t", cuts).selectExpr(
         "row", "part", f"least(at, {reach}) AS left", f"least(char_length(t) - at, {chunk}) AS size",
         f"substring(t, at - least(at, {reach}) + 1, least(at, {reach}) + {chunk + reach}) AS t",
     )
-    parts = materialize(parts.repartition("row", "part"), "pieces-chunks")
+    parts = materialize(parts.repartition(tasks, "row", "part"), "pieces-chunks")
 
     def matrices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocab = vocabulary(model_file)
@@ -253,7 +268,8 @@ def _encode_long(rows: DataFrame, model_file: str, chunk: int) -> DataFrame:
 
     ways = parts.mapInPandas(matrices, "row bigint, part int, entries int, ways binary")
     crossed = ways.groupBy("row").applyInPandas(edges, "row bigint, part int, first int, last int")
-    traced = parts.join(crossed, ["row", "part"]).mapInPandas(trace, "row bigint, part int, ids array<int>")
+    known = parts.join(crossed, ["row", "part"]).repartition(tasks, "row", "part")
+    traced = known.mapInPandas(trace, "row bigint, part int, ids array<int>")
     in_order = F.array_sort(F.collect_list(F.struct("part", "ids")))
     return traced.groupBy("row").agg(F.flatten(F.transform(in_order, lambda p: p["ids"])).alias("ids"))
 
