@@ -32,9 +32,8 @@ def sentencepiece_encoding(spark: SparkSession, tables: str, tokenizers: str | N
     model = tokenizer_file("piece_bpe_32k.model", tokenizers)
     encoded = sentencepiece_scan.encode(read_table(spark, tables, "documents"), model)
     ids = F.array_join("ids", ",").cast("binary")
-    return encoded.withColumn("decoded", sentencepiece_scan.decoded("ids", model)).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.crc32(ids).alias("ids_crc32"),
-        (F.col("decoded") == F.col("text")).alias("restored"),
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.crc32(ids).alias("ids_crc32"), "restored"
     )
 
 

@@ -34,10 +34,10 @@ State = tuple[int, int]
 class Vocabulary(dict):
     """Pieces of a byte-pair SentencePiece model, and the ids of strings without inner spaces.
 
-    Strings and neighbours are remembered, ``limit`` of each at most: some 150 MB together.
+    Strings and neighbours are remembered, ``limit`` of each at most: some 100 MB together.
     """
 
-    limit = 300_000
+    limit = 200_000
 
     def __init__(self, model_file: str):
         from sentencepiece import SentencePieceProcessor
@@ -275,24 +275,31 @@ def _encode_long(rows: DataFrame, model_file: str, chunk: int) -> DataFrame:
 
 
 def encode(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> DataFrame:
-    """(doc_id, text, ids) for every row of ``docs``, as the SentencePiece library would encode it.
+    """(doc_id, text, ids, restored) for every row of ``docs``, with the ids that the SentencePiece library would give.
 
-    ``model_file`` is a byte-pair model without text normalisation. Null texts
-    come back as empty ones, which have no ids. Rows that repeat are encoded
-    again; an empty table gives an empty result.
+    ``model_file`` is a byte-pair model without text normalisation. ``restored``
+    tells whether decoding the ids gives the text back. Null texts come back as
+    empty ones, which have no ids. Rows that repeat are encoded again; an empty
+    table gives an empty result.
     """
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids array<int>, restored boolean")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         vocab = vocabulary(model_file)
-        for texts in batches:
-            yield pd.Series([encode_text(t, vocab) for t in texts], dtype=object)
+        for batch in batches:
+            # Small results, because ids take more memory than their text.
+            for start in range(0, len(batch), 250):
+                texts = batch.iloc[start : start + 250]
+                ids = [encode_text(t, vocab) for t in texts]
+                restored = [decode_ids(i.tolist(), vocab) == t for i, t in zip(ids, texts)]
+                yield pd.DataFrame({"ids": ids, "restored": restored})
 
     texts = docs.select("doc_id", whole_text().alias("text"))
-    short = texts.filter(F.char_length("text") <= chunk).withColumn("ids", ids("text"))
+    short = texts.filter(F.char_length("text") <= chunk).withColumn("found", encoded("text")).select("doc_id", "text", "found.*")
     giant = texts.filter(F.char_length("text") > chunk).withColumn("row", F.monotonically_increasing_id())
     giant = materialize(giant, "pieces-giant")
-    return short.unionByName(giant.join(_encode_long(giant, model_file, chunk), "row").drop("row"))
+    joined = giant.join(_encode_long(giant, model_file, chunk), "row").drop("row")
+    return short.unionByName(joined.withColumn("restored", decoded("ids", model_file) == F.col("text")))
 
 
 def decoded(ids: str, model_file: str) -> Column:
