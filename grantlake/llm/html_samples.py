@@ -11,7 +11,7 @@ import random
 
 #: Wrappers of main text, and of everything around it, as found on common page layouts.
 MAIN = ["<article>", "<main>", '<div class="content">', '<div id="main-content">', '<div class="post-body">',
-        '<section class="article-text">', '<div class="entry-content">', '<article class="story">']
+        '<section class="article-text">', '<div class="entry-content">', '<article class="story">', "<div>", "<div>", "<section>"]
 CHROME = {
     "menu": ["<nav>", '<div class="menu">', '<ul class="navigation">', '<div class="breadcrumb">', '<div id="nav">'],
     "header": ["<header>", '<div class="header">', '<div id="site-header">', '<div class="topbar">'],
@@ -42,10 +42,13 @@ class _Writer:
         return " ".join(words).capitalize() + "."
 
     def main(self, inner: list[str]) -> str:
-        """Headings, paragraphs, lists and quotes; ``inner`` is clutter that stands between them."""
-        blocks = []
-        for k in range(self.draw.randint(2, 12)):
-            tag = "h1" if k == 0 else self.draw.choices(["p", "h2", "li", "blockquote", "td", "pre"], [12, 2, 2, 1, 1, 1])[0]
+        """Headings, paragraphs, lists and quotes; ``inner`` is clutter that stands between them.
+
+        Some articles are short, and some have nameless blocks for paragraphs.
+        """
+        blocks, paragraph = [], self.draw.choice(["p", "p", "p", "div"])
+        for k in range(self.draw.randint(*self.draw.choice([(1, 3), (2, 12)]))):
+            tag = "h1" if k == 0 else self.draw.choices([paragraph, "h2", "li", "blockquote", "td", "pre"], [12, 2, 2, 1, 1, 1])[0]
             text = self.sentence(1, 9) if tag[0] == "h" else self.sentence(*self.draw.choice([(1, 5), (8, 60), (40, 120)]))
             self.lines.append(text)
             wrap = {"li": "<ul><li>{}</li></ul>", "td": "<table><tr><td>{}</td></tr></table>"}.get(tag, f"<{tag}>{{}}</{tag}>")
@@ -73,7 +76,9 @@ def sample_pages(count: int = 600, seed: int = 5) -> list[tuple[str, str]]:
         write = _Writer(seed * 100_000 + k)
         inner = [write.chrome(c) for c in write.draw.sample(["advert", "share", "form", "sidebar", "notice"], write.draw.choice([0, 0, 1, 2]))]
         opening = write.draw.choice(MAIN)
-        body = [f"{opening}{write.main(inner)}{_closing(opening)}"]
+        # A few pages have their article among everything else, without an element around it.
+        article = write.main(inner)
+        body = [article if write.draw.random() < 0.12 else f"{opening}{article}{_closing(opening)}"]
         around = write.draw.sample(sorted(CHROME), write.draw.randint(2, len(CHROME)))
         above = [write.chrome(c) for c in around if c in ("menu", "header", "notice", "advert")]
         below = [write.chrome(c) for c in around if c not in ("menu", "header", "notice", "advert")]

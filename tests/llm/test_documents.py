@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -12,6 +13,7 @@ import pytest
 
 from grantlake.llm import fingerprints, html_content, quality_classifier, quality_rules, shards, simhash
 from grantlake.llm.html_samples import sample_pages
+from grantlake.llm.html_tree import parse
 
 SPACE = re.compile("[\x20\x09-\x0d]+")
 
@@ -217,6 +219,25 @@ def test_main_text_of_broken_pages(page, text):
     assert html_content.main_text(page, html_content.default_model()) == text
 
 
+@pytest.mark.parametrize("tag", ["p", "div"])
+@pytest.mark.parametrize("count", [2, 3, 12])
+def test_short_articles_in_nameless_blocks_are_kept(tag, count):
+    # Made up: plain blocks without names, alone and among a menu and a footer.
+    lines = [f"{k}. The river rose over night, and the village carried its things up the hill by first light." for k in range(count)]
+    blocks = "".join(f"<{tag}>{line}</{tag}>" for line in lines)
+    model, text = html_content.default_model(), "\n".join(["The flood", *lines])
+    assert html_content.main_text(f"<body><div><h1>The flood</h1>{blocks}</div></body>", model) == text
+    page = f"<nav><a href=/>Home</a></nav><div><h1>The flood</h1>{blocks}</div><footer>Imprint</footer>"
+    assert html_content.main_text(page, model) == text
+
+
+@pytest.mark.parametrize("part", ['<svg a="', '<a "x ', "<div>", '<a "x >', "<p><button><div>", "<div></x>", "<a \"'x' <b '\" >", "<"])
+def test_broken_markup_takes_linear_time(part):
+    started = time.process_time()
+    parse(part * ((1 << 20) // len(part)))
+    assert time.process_time() - started < 20
+
+
 def test_page_table(spark):
     pages = spark.createDataFrame(
         [(1, "u", None), (1, "u", None), (None, None, "<main><p>x</p></main>")], "page_id long, url string, html string"
