@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,10 +35,10 @@ State = tuple[int, int]
 class Vocabulary(dict):
     """Pieces of a byte-pair SentencePiece model, and the ids of strings without inner spaces.
 
-    Strings and neighbours are remembered, ``limit`` of each at most: some 100 MB together.
+    Strings and neighbours are remembered, ``limit`` of each at most: some 250 MB together.
     """
 
-    limit = 200_000
+    limit = 500_000
 
     def __init__(self, model_file: str):
         from sentencepiece import SentencePieceProcessor
@@ -58,6 +59,10 @@ class Vocabulary(dict):
         self.unknown = model.unk_id()
         self.longest = max(map(len, self.ids), default=1)
         self._stable: dict[tuple[str, str], bool] = {}
+        # Length of the longest piece by its first three characters; others have two at most.
+        self._reach: dict[str, int] = {}
+        for piece in self.ids:
+            self._reach[piece[:3]] = max(len(piece), self._reach.get(piece[:3], 2))
 
     def _merged(self, text: str) -> list[str]:
         """Merge neighbours by best score until no merge is left."""
@@ -81,6 +86,10 @@ class Vocabulary(dict):
             known = self._stable[left, right] = self._merged(left + right) == [left, right]
         return known
 
+    def last_end(self, text: str, start: int) -> int:
+        """The furthest place where a piece of ``text`` that begins at ``start`` may end."""
+        return min(len(text), start + self._reach.get(text[start : start + 3], 2))
+
     def is_piece(self, text: str) -> bool:
         return len(text) == 1 or text in self.ids
 
@@ -90,15 +99,17 @@ class Vocabulary(dict):
         The longest piece is tried first. No place is reached by two paths, so going
         back costs no more than trying every piece once.
         """
-        ids, known, size, longest = self.ids, self._stable, len(text), self.longest
-        path, before, start, end = [], None, 0, min(size, longest)
+        ids, known, size, reach = self.ids, self._stable, len(text), self._reach
+        path, before, start = [], None, 0
+        end = min(size, reach.get(text[:3], 2))
         while start < size:
             piece = text[start:end]
             if piece in ids or end - start == 1:
                 stable = before is None or known.get((before, piece))
                 if stable or stable is None and self.stable(before, piece):
                     path.append(piece)
-                    before, start, end = piece, end, min(size, end + longest)
+                    before, start = piece, end
+                    end = min(size, start + reach.get(text[start : start + 3], 2))
                     continue
             elif end == start:
                 start -= len(path.pop())
@@ -140,11 +151,8 @@ def escaped(text: str) -> str:
     return f"▁{text}".replace(" ", "▁") if text else ""
 
 
-def encode_text(text: str, vocab: Vocabulary) -> np.ndarray:
-    ids: list[int] = []
-    for unit in map(vocab.__getitem__, _UNIT.findall(escaped(text))):
-        ids += unit
-    return np.array(ids, dtype=np.int32)
+def encode_text(text: str, vocab: Vocabulary) -> list[int]:
+    return list(chain.from_iterable(map(vocab.__getitem__, _UNIT.findall(escaped(text)))))
 
 
 def decode_ids(ids, vocab: Vocabulary) -> str:
@@ -175,7 +183,9 @@ def _reach(text: str, entries: list[State], right: int, vocab: Vocabulary) -> di
     for state in entries:
         ending.setdefault(state[1], []).append(state)
     for start in range(min((e for _, e in entries), default=right), right):
-        for end in range(start + 1, min(len(text), start + vocab.longest) + 1) if start in ending else ():
+        if start not in ending:
+            continue
+        for end in range(start + 1, vocab.last_end(text, start) + 1):
             piece = text[start:end]
             if not vocab.is_piece(piece):
                 continue
@@ -291,8 +301,8 @@ def encode(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> DataFrame:
             for start in range(0, len(batch), 250):
                 texts = batch.iloc[start : start + 250]
                 ids = [encode_text(t, vocab) for t in texts]
-                restored = [decode_ids(i.tolist(), vocab) == t for i, t in zip(ids, texts)]
-                yield pd.DataFrame({"ids": ids, "restored": restored})
+                restored = [decode_ids(i, vocab) == t for i, t in zip(ids, texts)]
+                yield pd.DataFrame({"ids": [np.array(i, dtype=np.int32) for i in ids], "restored": restored})
 
     texts = docs.select("doc_id", whole_text().alias("text"))
     short = texts.filter(F.char_length("text") <= chunk).withColumn("found", encoded("text")).select("doc_id", "text", "found.*")
