@@ -7,6 +7,7 @@ tables whose pairs are unique and whose ends always exist in the entity tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -76,6 +77,9 @@ class Model:
     # ``company_id``); None disables hot-key splitting.
     inventor_keys: DataFrame | None = None
     company_keys: DataFrame | None = None
+    # Look up names for given rows straight from the feeds, without building the whole entity table.
+    find_inventors: Callable[[DataFrame], DataFrame] | None = None
+    find_companies: Callable[[DataFrame], DataFrame] | None = None
     _hot: dict = field(default_factory=dict, repr=False, compare=False)
 
     def _hot_keys(self, name: str, source: DataFrame | None, column: str) -> tuple[str, ...]:
@@ -101,6 +105,14 @@ class Model:
         """Company ids holding a large share of link rows (found once, on demand)."""
         return self._hot_keys("companies", self.company_keys, "company_id")
 
+    def with_inventors(self, rows: DataFrame) -> DataFrame:
+        """``rows``, a few loaded inventors each once by ``inventor_id``, with their name and country."""
+        return self.find_inventors(rows) if self.find_inventors else rows.join(self.inventors, "inventor_id")
+
+    def with_companies(self, rows: DataFrame) -> DataFrame:
+        """``rows``, a few loaded companies each once by ``company_id``, with their name."""
+        return self.find_companies(rows) if self.find_companies else rows.join(self.companies, "company_id")
+
     def tables(self) -> dict[str, DataFrame]:
         return {
             PATENTS: self.patents,

@@ -34,7 +34,7 @@ def top_inventors(model: Model, k: int = 10) -> DataFrame:
     """The k inventors linked to the most distinct patents (ties by inventor_id)."""
     top = inventor_patent_counts(model).orderBy(F.desc("patent_count"), "inventor_id").limit(k)
     return (
-        model.inventors.join(F.broadcast(top), "inventor_id")
+        model.with_inventors(top)
         .select("inventor_id", "name", "country", "patent_count")
         .orderBy(F.desc("patent_count"), "inventor_id")
     )
@@ -44,7 +44,7 @@ def top_companies(model: Model, k: int = 10) -> DataFrame:
     """The k companies linked to the most distinct patents (ties by company_id)."""
     top = company_patent_counts(model).orderBy(F.desc("patent_count"), "company_id").limit(k)
     return (
-        model.companies.join(F.broadcast(top), "company_id")
+        model.with_companies(top)
         .select("company_id", "name", "patent_count")
         .orderBy(F.desc("patent_count"), "company_id")
     )
@@ -169,7 +169,7 @@ def cte_analysis(model: Model, top: int = 20) -> DataFrame:
     leaders = stats.orderBy(F.desc("total_patents"), "inventor_id").limit(top)
     w = Window.orderBy(F.desc("total_patents"), "inventor_id")
     ranked = leaders.crossJoin(F.broadcast(mean)).withColumn("rank", F.row_number().over(w).cast("long"))
-    named = model.inventors.join(F.broadcast(ranked), "inventor_id")
+    named = model.with_inventors(ranked)
     return named.select(
         "rank",
         "name",
@@ -186,7 +186,7 @@ def cte_analysis(model: Model, top: int = 20) -> DataFrame:
 def ranked_inventors(model: Model, top: int = 50, buckets: int = 4) -> DataFrame:
     """The first ``top`` inventors with rank measures over all linked inventors."""
     ranked = leaderboard_ranks(inventor_patent_counts(model), "inventor_id", "patent_count", top, buckets)
-    named = model.inventors.join(F.broadcast(ranked), "inventor_id")
+    named = model.with_inventors(ranked)
     return named.orderBy("_r").select(
         "inventor_id", "name", "country", "patent_count", "rank", "dense_rank", "percent_rank", "quartile"
     )
@@ -240,13 +240,3 @@ SELECT r.patent_id, r.title, r.year, inv.inventors, com.assignees
 FROM recent r LEFT JOIN inv USING (patent_id) LEFT JOIN com USING (patent_id)
 ORDER BY r.year DESC, r.patent_id
 """)
-
-RANKED_INVENTORS_SQL = with_model("""
-, c AS (SELECT i.inventor_id, i.name, i.country, count(DISTINCT pi.patent_id) AS patent_count
-        FROM inventors i JOIN patent_inventors pi ON i.inventor_id = pi.inventor_id GROUP BY ALL)
-SELECT inventor_id, name, country, patent_count,
-       rank() OVER w AS rank, dense_rank() OVER w AS dense_rank, percent_rank() OVER w AS percent_rank,
-       CAST(ntile(4) OVER (ORDER BY patent_count DESC, inventor_id) AS INTEGER) AS quartile
-FROM c WINDOW w AS (ORDER BY patent_count DESC)
-ORDER BY patent_count DESC, inventor_id LIMIT 50
-""")

@@ -147,6 +147,35 @@ def load_companies(assignee_feed: DataFrame) -> DataFrame:
     return first.filter(F.length("name") <= MAX_NAME_LENGTH).select("company_id", "name")
 
 
+# ------------------------------------------------------------ few entities
+
+
+def _first_rows_for(feed: DataFrame, key: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``rows`` (one per ``key``) with ``columns`` of the key's first feed row.
+
+    Only the feed rows of these keys are aggregated. When ``rows`` is a short
+    leaderboard, Spark sends it to the tasks that read the feed.
+    """
+    return first_row_by_key(feed.join(rows, key), rows.columns, columns)
+
+
+def find_inventors(inventor_feed: DataFrame, rows: DataFrame, location_feed: DataFrame | None = None) -> DataFrame:
+    """``rows`` of loaded inventors with the name and country that :func:`load_inventors` gives them."""
+    parts = ["disambig_inventor_name_first", "disambig_inventor_name_last"]
+    columns = parts if location_feed is None else [*parts, "location_id"]
+    first = _first_rows_for(inventor_feed, "inventor_id", rows, columns).withColumn("name", full_name(*parts))
+    if location_feed is None:
+        return first.select(*rows.columns, "name", F.lit("").alias("country"))
+    return first.join(location_countries(location_feed), "location_id", "left").select(*rows.columns, "name", "country")
+
+
+def find_companies(assignee_feed: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` of loaded companies with the name that :func:`load_companies` gives them."""
+    feed = assignee_feed.withColumnRenamed("assignee_id", "company_id")
+    first = _first_rows_for(feed, "company_id", rows, ["raw_assignee_organization"])
+    return first.select(*rows.columns, F.coalesce("raw_assignee_organization", F.lit("")).alias("name"))
+
+
 # ------------------------------------------------------------------ links
 
 
@@ -213,14 +242,17 @@ def build_model(feeds: Feeds, *, detect_skew: bool = True, country_from_location
     location feed (which ``feeds`` must then carry) instead of the blank default.
     """
     patents = load_patents(feeds.patents)
+    places = feeds.locations if country_from_locations else None
     return Model(
         patents=patents,
-        inventors=load_inventors(feeds.inventors, feeds.locations if country_from_locations else None),
+        inventors=load_inventors(feeds.inventors, places),
         companies=load_companies(feeds.assignees),
         patent_inventors=load_patent_inventors(feeds.inventors, patents),
         patent_companies=load_patent_companies(feeds.assignees, patents),
         inventor_keys=feeds.inventors.select("inventor_id") if detect_skew else None,
         company_keys=feeds.assignees.select(F.col("assignee_id").alias("company_id")) if detect_skew else None,
+        find_inventors=lambda rows: find_inventors(feeds.inventors, rows, places),
+        find_companies=lambda rows: find_companies(feeds.assignees, rows),
     )
 
 

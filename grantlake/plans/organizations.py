@@ -29,23 +29,33 @@ LEGAL_SUFFIXES = (
 )
 
 
-@pandas_udf(StringType())
-def strip_accents(names: pd.Series) -> pd.Series:
-    """Unicode-decompose each name and drop combining marks (vectorised per batch)."""
+# Scripts in which a mark on a letter is an accent; elsewhere it makes another letter or syllable.
+ACCENTED_SCRIPTS = ("LATIN ", "GREEK ", "CYRILLIC ")
+
 
-    def one(text):
-        if text is None:
-            return None
-        decomposed = unicodedata.normalize("NFKD", text)
-        return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+def without_accents(text: str) -> str:
+    """The text without accents and compatibility forms; marks of other scripts stay."""
+    if text.isascii():
+        return text
+    kept, accented = [], False
+    for ch in unicodedata.normalize("NFKD", text):
+        if not unicodedata.category(ch).startswith("M"):
+            accented = unicodedata.name(ch, "").startswith(ACCENTED_SCRIPTS)
+        elif accented:
+            continue
+        kept.append(ch)
+    return unicodedata.normalize("NFC", "".join(kept))
 
-    return names.map(one)
+
+@pandas_udf(StringType())
+def strip_accents(names: pd.Series) -> pd.Series:
+    return names.map(without_accents, na_action="ignore")
 
 
 def name_key(name_col: str) -> F.Column:
     """Matching key of an organization name: letters and digits of any script without accents, case or legal suffix."""
     base = F.lower(strip_accents(F.col(name_col)))
-    base = F.regexp_replace(base, r"[^\p{L}\p{N}]+", " ")
+    base = F.regexp_replace(base, r"[^\p{L}\p{M}\p{N}]+", " ")
     base = F.trim(F.regexp_replace(base, r"\s+", " "))
     suffixes = "|".join(s.replace(" ", r"\s") for s in sorted(LEGAL_SUFFIXES, key=len, reverse=True))
     for _ in range(2):
@@ -65,13 +75,15 @@ def resolve_assignees(assignee_feed: DataFrame) -> DataFrame:
     rows = assignee_feed.filter(
         F.col("assignee_id").isNotNull() & F.col("raw_assignee_organization").isNotNull()
     ).select("assignee_id", F.col("raw_assignee_organization").alias("spelling"))
+    # Each spelling of an id is reduced once, however many rows have it.
+    rows = rows.groupBy("assignee_id", "spelling").agg(F.count("*").alias("rows"))
     keyed = rows.withColumn("name_key", name_key("spelling")).filter(F.col("name_key") != "")
     edges = keyed.select("name_key", "assignee_id").distinct()
     components = bipartite_components(edges, "assignee_id", "name_key").select(
         "assignee_id", F.col("component_id").alias("organization_id"), F.col("component_size").alias("organization_size")
     )
     spellings = keyed.join(components.select("assignee_id", "organization_id"), "assignee_id")
-    counts = spellings.groupBy("organization_id", "spelling").agg(F.count(F.lit(1)).alias("_n"))
+    counts = spellings.groupBy("organization_id", "spelling").agg(F.sum("rows").alias("_n"))
     best = counts.groupBy("organization_id").agg(
         F.min(F.struct((-F.col("_n")).alias("neg"), F.col("spelling"))).alias("_best"),
         F.count(F.lit(1)).alias("spelling_count"),

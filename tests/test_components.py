@@ -19,6 +19,13 @@ def test_names_of_any_script_stay_apart(spark):
     assert keys[4] == keys[5] and len(set(keys)) == 6 and "" not in keys
 
 
+def test_marks_tell_names_apart_outside_accented_scripts(spark):
+    # Made-up pairs that differ in a voicing mark or a vowel sign only, then one that differs in accents.
+    pairs = [("ハート", "バード"), ("कमल", "कमला"), ("กิน", "กีน"), ("Société Réelle SA", "SOCIETE REELLE")]
+    keys = spark.createDataFrame(pairs, "a string, b string").select((name_key("a") == name_key("b")).alias("same"))
+    assert [r["same"] for r in keys.collect()] == [False, False, False, True]
+
+
 def test_dates_with_a_final_line_break_are_not_dates(spark):
     rows = spark.createDataFrame([("2019-01-02",), ("2019-01-02\n",)], "d string").select(strict_iso_date("d").alias("d"))
     assert [r["d"] is None for r in rows.collect()] == [False, True]

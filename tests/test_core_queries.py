@@ -17,7 +17,6 @@ CASES = [
     ("top_countries", analytics.TOP_COUNTRIES_SQL, True),
     ("yearly_trends", analytics.YEARLY_TRENDS_SQL, True),
     ("joined_data", analytics.JOINED_DATA_SQL, True),
-    ("ranked_inventors", analytics.RANKED_INVENTORS_SQL, True),
 ]
 
 

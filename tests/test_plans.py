@@ -38,6 +38,13 @@ def test_year_count_reads_only_needed_columns(spark, sf_small):
     assert schemas and all("patent_title" not in s for s in schemas)
 
 
+def test_leaderboard_reads_names_of_its_winners_only(spark, sf_small):
+    text = plan_text(queries.top_inventors(spark, sf_small))
+    # Parents stand before children: names are aggregated above the join with the winners.
+    names, winners = text.index("min_by(disambig_inventor_name_first"), text.index("TakeOrderedAndProject(limit=10", 30)
+    assert names < text.index("BroadcastHashJoin [inventor_id") < winners
+
+
 def test_leaderboard_ranks_only_the_prefix(spark, sf_small):
     text = plan_text(queries.ranked_inventors(spark, sf_small))
     assert "TakeOrderedAndProject" in text
