@@ -25,6 +25,7 @@ from grantlake.functions.names import full_name
 from grantlake.functions.nulls import NULL_TOKENS
 from grantlake.model import MAX_KEY_LENGTH, MAX_NAME_LENGTH, Model
 from grantlake.operators.dedup import first_row_by_key
+from grantlake.operators.skew import SPREAD
 from grantlake.plans.model_sql import normalized_feed_sql, with_model
 from grantlake.sources.feeds import ASSIGNEE_FEED, FEED_COLUMNS, INVENTOR_FEED, PATENT_FEED, Feeds, read_feeds
 
@@ -193,12 +194,15 @@ def keep_loaded(pairs: DataFrame, patents: DataFrame, rejected: DataFrame, entit
     entity id is loaded unless its first-row name was too long, so "entity
     exists" is "entity not rejected".
 
-    Rejected entities leave first. The semi-join then partitions the rows by
+    Rejected entities leave first. They are few, so each is repeated for SPREAD
+    numbers and the pairs of one entity are spread over as many tasks. The semi-join then partitions the rows by
     patent id, which also serves the ``distinct``, and the result stays spread
     by patent: whoever counts links per entity gets partial counts before the
     next shuffle, however many links one entity has.
     """
-    loaded = pairs.join(rejected.select(entity_col), entity_col, "left_anti")
+    spread = pairs.withColumn("_number", F.pmod(F.hash("patent_id"), F.lit(SPREAD)))
+    repeated = rejected.select(entity_col, F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_number"))
+    loaded = spread.join(repeated, [entity_col, "_number"], "left_anti")
     return loaded.join(patents.select("patent_id"), "patent_id", "left_semi").select("patent_id", entity_col).distinct()
 
 
