@@ -14,6 +14,24 @@ import numpy as np
 _BYTES = np.arange(256, dtype=np.uint8)
 _ONES = np.unpackbits(_BYTES[:, None], axis=1).sum(axis=1).astype(np.int64)
 
+#: The lowest and the highest bit of each byte of a 64-bit word.
+_LOWEST, _HIGHEST = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)
+
+
+def _place_of_one(words: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Position in each 64-bit word of its one number ``rank``, counted from 0 at the lowest bit.
+
+    All eight bytes of a word are counted and compared at once, each in its own byte.
+    """
+    rank = rank.astype(np.uint64)
+    sums = words - (words >> np.uint64(1) & np.uint64(0x5555555555555555))
+    sums = (sums & np.uint64(0x3333333333333333)) + (sums >> np.uint64(2) & np.uint64(0x3333333333333333))
+    sums = (sums + (sums >> np.uint64(4)) & np.uint64(0x0F0F0F0F0F0F0F0F)) * _LOWEST  # ones up to each byte
+    passed = ((rank * _LOWEST | _HIGHEST) - sums & _HIGHEST) >> np.uint64(7)
+    shift = (passed * _LOWEST >> np.uint64(56)) << np.uint64(3)
+    before = (sums << np.uint64(8)) >> shift & np.uint64(255)
+    return shift.astype(np.int64) + _SELECT[words >> shift & np.uint64(255), rank - before]
+
 
 def _select_table() -> np.ndarray:
     """Position of the r-th one, from the lowest bit up, in every byte."""
@@ -27,14 +45,23 @@ def _select_table() -> np.ndarray:
 _SELECT = _select_table()
 
 
-def encode(values: np.ndarray) -> dict[str, np.ndarray]:
-    """The arrays that code ``values``, sorted unsigned 64-bit integers without repeats."""
+def encode(values: np.ndarray, width: int | None = None) -> dict[str, np.ndarray]:
+    """The arrays that code ``values``, sorted unsigned 64-bit integers without repeats.
+
+    ``width`` is the number of low bits, by default the one that takes least
+    space. Where values are (context, successor) pairs, the successor's width
+    makes every bucket one context: the row of ones and zeros is then the list
+    of pointers from contexts to their successors.
+    """
     values = np.asarray(values, dtype=np.uint64)
     count = len(values)
     base = values[0] if count else np.uint64(0)
+    if width is None:
+        spread = int(values[-1] - base) // count if count else 0
+        width = min(max(spread.bit_length() - 1, 0), 56)
+    else:
+        base = base >> np.uint64(width) << np.uint64(width)
     relative = values - base
-    spread = int(relative[-1]) // count if count else 0
-    width = min(max(spread.bit_length() - 1, 0), 56)
     lows = np.zeros((count * width + 7) // 8 + 8, dtype=np.uint8)
     step = 1 << 18  # a multiple of 8, so that parts start on whole bytes
     for begin in range(0, count if width else 0, step):
@@ -60,7 +87,7 @@ class EliasFano:
     def __init__(self, arrays: dict[str, np.ndarray]):
         count, width, buckets, self._base = arrays["head"]
         self._count, self._width, self._buckets = int(count), int(width), int(buckets)
-        self._upper, self._zeros = arrays["upper"].reshape(-1, 8), arrays["zeros"]
+        self._upper, self._zeros = arrays["upper"].view("<u8"), arrays["zeros"]
         lows = arrays["lows"]
         self._words = np.ndarray(max(len(lows) - 7, 1), dtype="<u8", buffer=lows, strides=(1,))
 
@@ -75,17 +102,7 @@ class EliasFano:
         """How many values lie in buckets up to and with ``bucket``; 0 for bucket -1."""
         wanted = np.maximum(bucket, 0)
         word = np.searchsorted(self._zeros, wanted, side="right") - 1
-        left = wanted - self._zeros[word]
-        place, found = word * 64, np.zeros(len(wanted), dtype=bool)
-        rows = ~self._upper[word]
-        for k in range(8):
-            byte = rows[:, k]
-            zeros = _ONES[byte]
-            here = ~found & (left < zeros)
-            place = np.where(here, place + _SELECT[byte, np.minimum(np.maximum(left, 0), 7)], place)
-            found |= here
-            left = np.where(found, left, left - zeros)
-            place = np.where(found, place, place + 8)
+        place = word * 64 + _place_of_one(~self._upper[word], wanted - self._zeros[word])
         return np.where(bucket < 0, 0, place - wanted)
 
     def find(self, keys: np.ndarray) -> np.ndarray:

@@ -21,6 +21,43 @@ def test_search_equals_binary_search(count, limit):
     assert EliasFano(encode(values)).find(asked).tolist() == [places.get(int(v), -1) for v in asked]
 
 
+def plain_score(texts: list[str | None], text: str | None, order: int) -> float:
+    """The model's formula over plain dictionaries of all n-grams."""
+    words = [ngram_model.tokens_of(t or "") for t in texts]
+    grams = Counter(
+        tuple([ngram_model.END, *w][i:j]) for w in words for i in range(len(w)) for j in range(i + 2, min(i + order, len(w) + 1) + 1)
+    )
+    singles = Counter(x for w in words for x in w)
+    for word, n in singles.items():
+        grams[(word,)] = n
+    successors = Counter(g[:-1] for g in grams if len(g) > 1)
+    total, asked = 0.0, [ngram_model.END] + ngram_model.tokens_of(text or "")
+    for i in range(1, len(asked)):
+        p = (singles[asked[i]] + 1) / (sum(singles.values()) + len(singles) + 1)
+        for size in range(1, min(order, i + 1)):
+            context = tuple(asked[i - size : i])
+            if successors[context]:
+                held = max(grams[(*context, asked[i])] - ngram_model.DISCOUNT, 0)
+                p = (held + ngram_model.DISCOUNT * successors[context] * p) / grams[context]
+        total += math.log10(p)
+    return total
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+@pytest.mark.parametrize("section", [7, 2_000_000])
+def test_scores_equal_plain_counts(spark, order, section):
+    """Also where frequent words have their successors in several sections."""
+    texts = ["a b a b c", "A b a b d", "a b", "", "c c c d", None, "a c a d a a b e", "x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    model = ngram_model.train(docs, order, section)
+    assert bool(model.split) == (section == 7)
+    asked = [*texts, "a b e", "new a b new", "d a c", "b"]
+    rows = [ngram_model.tokens_of(t or "") for t in asked]
+    p = ngram_model.Scorer(model).log_probabilities(rows)[2]
+    found = np.add.reduceat(p, np.cumsum([0, *map(len, rows)])[:-1])
+    assert found.tolist() == pytest.approx([plain_score(texts, t, order) for t in asked], abs=2e-3)
+
+
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_probabilities(spark, order):
     texts = ["a b a b c", "A b a b d", "a b", "", "c c c d", None]
@@ -41,9 +78,7 @@ def test_probabilities(spark, order):
         end = {r["doc_id"]: r["score"] for r in with_next}[last.index(ngram_model.END)]
         assert end < 0
         blocks = [[*ngram_model.tokens_of(context)[:-1], w] for w in last]
-        words = ngram_model.Words(model.grams[0])
-        end_id = int(words.numbers([[ngram_model.END]])[0][0])
-        _, _, _, p = ngram_model._log_probabilities(model, words, end_id, blocks)
+        _, _, p = ngram_model.Scorer(model).log_probabilities(blocks)
         ends = np.cumsum([len(b) for b in blocks]) - 1
         assert (10 ** p[ends]).sum() == pytest.approx(1, abs=1e-3)
 
