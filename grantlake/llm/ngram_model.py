@@ -43,7 +43,7 @@ END = b"\n"
 DISCOUNT = 0.75
 
 #: Words in one file of the vocabulary, and tokens of the training texts whose n-grams make up one section.
-WORDS_PER_FILE, TOKENS_PER_SECTION = 2_000_000, 2_000_000
+WORDS_PER_FILE, TOKENS_PER_SECTION = 2_000_000, 1_000_000
 
 #: Quantised values are powers of ten in steps of 1 / STEPS; the highest code means nothing is left.
 STEPS, NOTHING = 4096, 65535
@@ -93,7 +93,7 @@ class NgramModel:
 class Words(dict):
     """The number of each word, -1 if it is unknown."""
 
-    limit = 1_000_000
+    limit = 400_000
 
     def __init__(self, words: WordFiles):
         super().__init__()
@@ -149,7 +149,7 @@ def tokens_of(text: str) -> list[bytes]:
     return [*text.encode("utf-8", "surrogatepass").translate(LOWER_AZ).split(), END]
 
 
-def _blocks(batches: Iterator[pd.DataFrame], size: int = 8_000_000) -> Iterator[tuple[pd.DataFrame, list[list[bytes]]]]:
+def _blocks(batches: Iterator[pd.DataFrame], size: int = 4_000_000) -> Iterator[tuple[pd.DataFrame, list[list[bytes]]]]:
     """The rows of ``batches`` with their tokens, in parts of about ``size`` characters."""
     for batch in batches:
         part = np.cumsum([len(t) for t in batch["text"]], dtype=np.int64) // size
