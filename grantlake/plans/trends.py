@@ -84,6 +84,35 @@ def first_time_inventors_per_year(model: Model) -> DataFrame:
     )
 
 
+def inventor_cohort_retention(model: Model) -> DataFrame:
+    """Per year of first patents and year since then: how many of those inventors patented again.
+
+    Years in which nobody of a cohort was active are listed too, up to the last grant year.
+    """
+    dated = model.dated_patents().select("patent_id", "year")
+    inventors = (
+        model.patent_inventors.join(dated, "patent_id")
+        .groupBy("inventor_id")
+        .agg(F.min("year").alias("cohort_year"), F.collect_set("year").alias("years"))
+    )
+    active = (
+        inventors.select("cohort_year", F.explode("years").alias("year"))
+        .groupBy("cohort_year", (F.col("year") - F.col("cohort_year")).alias("years_since"))
+        .agg(F.count(F.lit(1)).alias("active"))
+    )
+    # Everyone is active in the first year, so its count is the cohort's size.
+    sizes = active.filter("years_since = 0").select("cohort_year", F.col("active").alias("cohort_size"))
+    last = dated.agg(F.max("year").alias("last_year"))
+    grid = sizes.crossJoin(last).select(
+        "cohort_year", "cohort_size", F.explode(F.sequence(F.lit(0), F.col("last_year") - F.col("cohort_year"))).alias("years_since")
+    )
+    active_inventors = F.coalesce("active", F.lit(0)).cast("long")
+    return grid.join(active, ["cohort_year", "years_since"], "left").select(
+        "cohort_year", "years_since", "cohort_size", active_inventors.alias("active_inventors"),
+        percent_of(active_inventors, F.col("cohort_size")).alias("retention"),
+    )
+
+
 def dated_first_rows(patent_feed: DataFrame, columns: list[str]) -> DataFrame:
     first = first_patent_rows(patent_feed, ["patent_date", *columns])
     return first.withColumn("filing_date", strict_iso_date("patent_date")).withColumn(

@@ -154,6 +154,10 @@ def first_time_inventors_per_year(spark: SparkSession, feeds_dir: str) -> DataFr
     return trends.first_time_inventors_per_year(_model(spark, feeds_dir))
 
 
+def inventor_cohort_retention(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return trends.inventor_cohort_retention(_model(spark, feeds_dir))
+
+
 def patent_type_mix_by_year(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return trends.patent_type_mix_by_year(read_feeds(spark, feeds_dir).patents)
 
@@ -291,6 +295,10 @@ def coinventor_pairs(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return network.coinventor_pairs(_model(spark, feeds_dir))
 
 
+def inventor_collaboration_strength(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return network.inventor_collaboration_strength(_model(spark, feeds_dir))
+
+
 def co_assignee_pairs(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return network.co_assignee_pairs(_model(spark, feeds_dir))
 
