@@ -97,9 +97,14 @@ def _row_key():
 
 
 def link_fingerprints(distinct_prints: DataFrame) -> DataFrame:
-    """(fp, other): each pair of different fingerprints at most ``MAX_DISTANCE`` bits apart."""
+    """(fp, other): each pair of different fingerprints at most ``MAX_DISTANCE`` bits apart.
+
+    Every fingerprint becomes up to 34 rows, which Spark cannot foresee, so the
+    join is told to shuffle both sides: sent to every executor, the rows would
+    first have to fit in the driver's memory.
+    """
     met = distinct_prints.select("fp").mapInPandas(_meeting_points, "anchor bigint, fp bigint")
-    a, b = met.alias("a"), met.alias("b")
+    a, b = met.alias("a"), met.hint("merge").alias("b")
     near = (F.col("a.fp") < F.col("b.fp")) & (F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp"))) <= MAX_DISTANCE)
     return (
         a.join(b, (F.col("a.anchor") == F.col("b.anchor")) & near)

@@ -244,3 +244,10 @@ def test_page_table(spark):
     )
     found = html_content.extract_main_text(pages).collect()
     assert sorted((r["text"], r["n_chars"]) for r in found) == [("", 0), ("", 0), ("x", 1)]
+
+
+def test_fingerprints_meet_without_passing_through_the_driver(spark):
+    found = simhash.link_fingerprints(spark.createDataFrame([(0,), (15,), (31,)], "fp long"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [anchor" in plan and "BroadcastHashJoin" not in plan
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 15), (15, 31)]
