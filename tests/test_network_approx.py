@@ -8,6 +8,7 @@ from collections import defaultdict, deque
 import pytest
 
 from grantlake import queries
+from grantlake.operators import graph
 from grantlake.plans import analytics, load, network
 from tests.compare import assert_same, duck_rows
 
@@ -193,3 +194,19 @@ def test_forecast_is_least_squares(spark, sf_small):
     assert [y for y, _ in got] == [latest + 1, latest + 2, latest + 3]
     for y, p in got:
         assert math.isclose(p, a + b * y, rel_tol=1e-9)
+
+
+def test_pagerank_settles_in_few_rounds(spark, monkeypatch):
+    rounds, once = [], graph._checkpoint_observed
+    monkeypatch.setattr(graph, "_checkpoint_observed", lambda *a: rounds.append(1) or once(*a))
+    # A chain of ten people, each pair of neighbours on one patent; the first pair has three.
+    links = [(f"p{k}", f"i{k + side}") for k in range(9) for side in (0, 1)] + [(p, i) for p in "xy" for i in ("i0", "i1")]
+    found = dict(graph.bipartite_pagerank(spark.createDataFrame(links, "hub string, node string"), "node", "hub").collect())
+    weight = {(k, k + 1): 3 if k == 0 else 1 for k in range(9)}
+    weight |= {(b, a): w for (a, b), w in weight.items()}
+    total = [sum(w for (a, _), w in weight.items() if a == k) for k in range(10)]
+    score = [0.1] * 10
+    for _ in range(300):
+        score = [0.015 + 0.85 * sum(score[a] * w / total[a] for (a, b), w in weight.items() if b == k) for k in range(10)]
+    assert found == {f"i{k}": pytest.approx(score[k], rel=1e-5) for k in range(10)}
+    assert len(rounds) <= 28
