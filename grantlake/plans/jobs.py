@@ -29,14 +29,13 @@ from grantlake.plans.audit import assert_integrity, check_model_integrity
 from grantlake.plans.load import (
     DEFAULT_OPTIONS,
     LoadOptions,
-    link_candidates,
+    find_rejected,
     load_companies,
     load_inventors,
     load_patents,
+    load_patent_companies,
+    load_patent_inventors,
     quarantine_rejects,
-    keep_loaded,
-    rejected_companies,
-    rejected_inventors,
 )
 from grantlake.sinks.csv import csv_header, write_csv_file
 from grantlake.sinks.files import exists
@@ -91,18 +90,9 @@ def etl_full_load(
     counts.append((INVENTORS, write_counted(load_inventors(feeds.inventors, options=options), f"{snap}/{INVENTORS}")))
     counts.append((COMPANIES, write_counted(load_companies(feeds.assignees), f"{snap}/{COMPANIES}")))
     patents = spark.read.schema(SCHEMAS[PATENTS]).parquet(f"{snap}/{PATENTS}")
-    inv_links = keep_loaded(
-        link_candidates(feeds.inventors, "inventor_id", "inventor_id"),
-        patents,
-        rejected_inventors(feeds.inventors, options),
-        "inventor_id",
-    )
-    com_links = keep_loaded(
-        link_candidates(feeds.assignees, "assignee_id", "company_id"),
-        patents,
-        rejected_companies(feeds.assignees),
-        "company_id",
-    )
+    rejected = find_rejected(feeds, options)
+    inv_links = load_patent_inventors(feeds.inventors, patents, rejected.inventors)
+    com_links = load_patent_companies(feeds.assignees, patents, rejected.companies)
     model = Model(
         patents,
         spark.read.schema(SCHEMAS[INVENTORS]).parquet(f"{snap}/{INVENTORS}"),
@@ -110,7 +100,7 @@ def etl_full_load(
         inv_links,
         com_links,
     )
-    rejects = quarantine_rejects(feeds, model, options)
+    rejects = quarantine_rejects(feeds, model, options, rejected)
     if strict and not rejects.isEmpty():
         first = rejects.orderBy("feed", "line_no").first()
         raise RejectedRows(f"{first['feed']} line {first['line_no']}: {first['reason']}")

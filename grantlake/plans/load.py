@@ -15,7 +15,7 @@ Inputs are :class:`grantlake.sources.feeds.Feeds` with null tokens applied.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from grantlake.model import MAX_KEY_LENGTH, MAX_NAME_LENGTH, Model
 from grantlake.operators.dedup import first_row_by_key
 from grantlake.operators.skew import SPREAD
 from grantlake.plans.model_sql import normalized_feed_sql, with_model
+from grantlake.sinks.snapshots import stored_once
 from grantlake.sources.feeds import ASSIGNEE_FEED, FEED_COLUMNS, INVENTOR_FEED, PATENT_FEED, Feeds, read_feeds
 
 
@@ -207,10 +208,10 @@ def keep_loaded(pairs: DataFrame, patents: DataFrame, rejected: DataFrame, entit
 
 
 def _first_name_too_long(feed: DataFrame, key: str, name: Column) -> DataFrame:
-    """Valid ids whose first row has an over-long ``name``; aggregates line numbers only."""
+    """Valid ids whose first row has an over-long ``name``, with its line; aggregates line numbers only."""
     too_long = F.when(F.length(name) > MAX_NAME_LENGTH, F.col("line_no"))
-    firsts = feed.filter(valid_key(key)).groupBy(key).agg(F.min("line_no").alias("first"), F.min(too_long).alias("long"))
-    return firsts.filter("first = long").select(key)
+    firsts = feed.filter(valid_key(key)).groupBy(key).agg(F.min("line_no").alias("first_line"), F.min(too_long).alias("long"))
+    return firsts.filter("first_line = long").select(key, "first_line")
 
 
 def rejected_inventors(inventor_feed: DataFrame, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
@@ -224,16 +225,45 @@ def rejected_companies(assignee_feed: DataFrame) -> DataFrame:
     return found.withColumnRenamed("assignee_id", "company_id")
 
 
-def load_patent_inventors(inventor_feed: DataFrame, patents: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Rejected:
+    """Entities left out for an over-long name: their id and ``first_line``, the line of their first row."""
+
+    inventors: DataFrame
+    companies: DataFrame
+
+
+def find_rejected(feeds: Feeds, options: LoadOptions = DEFAULT_OPTIONS) -> Rejected:
+    """The rejected entities, written to the shared folder.
+
+    Over-long names are rare. The ids that have one on any row are found first,
+    so that only their rows are grouped. As Spark sees the real size of the
+    result, it sends a short one to the tasks that read the feeds, and neither
+    ids nor links are shuffled to leave rejected entities out.
+    """
+
+    def find(feed: DataFrame, key: str, name: Column) -> DataFrame:
+        long_named = feed.filter(valid_key(key) & (F.length(name) > MAX_NAME_LENGTH)).select(key).distinct()
+        rows = feed.join(stored_once(long_named, "long-names"), key, "left_semi")
+        return stored_once(_first_name_too_long(rows, key, name), "rejected")
+
+    companies = find(feeds.assignees, "assignee_id", F.col("raw_assignee_organization"))
+    return Rejected(
+        find(feeds.inventors, "inventor_id", _inventor_name(options)),
+        companies.withColumnRenamed("assignee_id", "company_id"),
+    )
+
+
+def load_patent_inventors(inventor_feed: DataFrame, patents: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """``patent_inventors``: distinct pairs whose patent and inventor were loaded."""
     pairs = link_candidates(inventor_feed, "inventor_id", "inventor_id")
-    return keep_loaded(pairs, patents, rejected_inventors(inventor_feed), "inventor_id")
+    return keep_loaded(pairs, patents, rejected or rejected_inventors(inventor_feed), "inventor_id")
 
 
-def load_patent_companies(assignee_feed: DataFrame, patents: DataFrame) -> DataFrame:
+def load_patent_companies(assignee_feed: DataFrame, patents: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """``patent_companies``: distinct pairs whose patent and company were loaded."""
     pairs = link_candidates(assignee_feed, "assignee_id", "company_id")
-    return keep_loaded(pairs, patents, rejected_companies(assignee_feed), "company_id")
+    return keep_loaded(pairs, patents, rejected or rejected_companies(assignee_feed), "company_id")
 
 
 # ------------------------------------------------------------------ model
@@ -260,6 +290,16 @@ def build_model(feeds: Feeds, *, detect_skew: bool = True, country_from_location
     )
 
 
+def model_with_stored_links(feeds: Feeds) -> Model:
+    """The model over ``feeds`` with both link tables written once, for jobs that run several analyses."""
+    model, rejected = build_model(feeds), find_rejected(feeds)
+    inventors = load_patent_inventors(feeds.inventors, model.patents, rejected.inventors)
+    companies = load_patent_companies(feeds.assignees, model.patents, rejected.companies)
+    return replace(
+        model, patent_inventors=stored_once(inventors, "links"), patent_companies=stored_once(companies, "links")
+    )
+
+
 def model_from_feeds(
     spark: SparkSession, feeds_dir: str, *, country_from_locations: bool = False, **read_options
 ) -> Model:
@@ -283,44 +323,48 @@ def _link_rejects(
     feed_name: str,
     entity_col: str,
     patents: DataFrame,
-    first_rows: DataFrame,
-    entity_key: str,
+    rejected: DataFrame,
     orphan_entity: str,
 ) -> DataFrame:
     """Reasons for the rows of a link feed (inventor or assignee feed).
 
     A valid entity id is left unloaded only when its first-row name is too
-    long, so rows are joined with just those rejected entities (a tiny set
-    that Spark broadcasts by measured size) rather than with every entity,
-    which would shuffle the largest feed by a skewed key.
+    long, so rows are joined with just those rejected entities rather than with
+    every entity, which would shuffle the largest feed by a skewed key. What
+    holds whether or not the patent exists is decided before the join with
+    patents, so only line numbers and patent ids are shuffled.
     """
     ids = patents.select("patent_id", F.lit(True).alias("_patent_ok"))
-    rejected = first_rows.filter(F.length("name") > MAX_NAME_LENGTH).select(
-        F.col(entity_key).alias(entity_col), F.col("line_no").alias("_first_line")
-    )
-    rows = feed.select("line_no", "patent_id", entity_col)
-    rows = rows.join(ids, "patent_id", "left").join(rejected, entity_col, "left")
+    rows = feed.select("line_no", "patent_id", entity_col).join(rejected, entity_col, "left")
     present = F.col("patent_id").isNotNull() & F.col(entity_col).isNotNull()
     long_key = (F.length("patent_id") > MAX_KEY_LENGTH) | (F.length(entity_col) > MAX_KEY_LENGTH)
-    reason = _first_reason(
+    sure = _first_reason(
         (~present, "missing_key"),
         (long_key, "key_too_long"),
-        (F.col("line_no") == F.col("_first_line"), "name_too_long"),
-        (F.col("_patent_ok").isNull(), "orphan_patent"),
-        (F.col("_first_line").isNotNull(), orphan_entity),
+        (F.col("line_no") == F.col("first_line"), "name_too_long"),
     )
+    last = _first_reason((F.col("first_line").isNotNull(), orphan_entity))
+    rows = rows.select("line_no", "patent_id", sure.alias("_sure"), last.alias("_last")).join(ids, "patent_id", "left")
+    reason = F.coalesce("_sure", _first_reason((F.col("_patent_ok").isNull(), "orphan_patent")), "_last")
     return rows.select(F.lit(feed_name).alias("feed"), "line_no", reason.alias("reason")).filter(
         F.col("reason").isNotNull()
     )
 
 
-def quarantine_rejects(feeds: Feeds, model: Model | None = None, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
+def quarantine_rejects(
+    feeds: Feeds,
+    model: Model | None = None,
+    options: LoadOptions = DEFAULT_OPTIONS,
+    rejected: Rejected | None = None,
+) -> DataFrame:
     """Every feed row the load drops for a defect, with the first reason that applies.
 
     Reasons: missing_key, key_too_long, name_too_long (first row of an entity
     whose built name is too long), orphan_patent, orphan_inventor and
     orphan_company. Repeats and later rows of a loaded key are not rejects.
+    ``rejected`` is what :func:`find_rejected` gives, if the caller has it.
     """
+    rejected = rejected or find_rejected(feeds, options)
     patents = model.patents if model is not None else load_patents(feeds.patents)
     p = feeds.patents
     patent_rejects = p.select(
@@ -336,8 +380,7 @@ def quarantine_rejects(feeds: Feeds, model: Model | None = None, options: LoadOp
         INVENTOR_FEED,
         "inventor_id",
         patents,
-        inventor_first_rows(feeds.inventors, options),
-        "inventor_id",
+        rejected.inventors,
         "orphan_inventor",
     )
     company_rejects = _link_rejects(
@@ -345,8 +388,7 @@ def quarantine_rejects(feeds: Feeds, model: Model | None = None, options: LoadOp
         ASSIGNEE_FEED,
         "assignee_id",
         patents,
-        company_first_rows(feeds.assignees),
-        "company_id",
+        rejected.companies.withColumnRenamed("company_id", "assignee_id"),
         "orphan_company",
     )
     return patent_rejects.unionByName(inventor_rejects).unionByName(company_rejects)

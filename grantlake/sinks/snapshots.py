@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from grantlake.session import ensure_checkpoint_dir, new_run_folder
 from grantlake.sinks.files import read_text, write_text
 
 POINTER = "_CURRENT"
@@ -33,6 +34,23 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     return int(obs.get["rows"])
 
 
+def stored_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of the shared folder and read it back.
+
+    Whoever uses the result several times computes it once, and Spark plans
+    with its real size.
+    """
+    path = new_run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_result(df: DataFrame) -> DataFrame:
+    """A bounded, ordered result computed once; its rows keep their order."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.coalesce(1).checkpoint(eager=True)
+
+
 def new_snapshot(root: str) -> str:
     """A fresh snapshot folder name under ``root``."""
     return f"{root.rstrip('/')}/snapshot-{uuid.uuid4().hex[:12]}"
