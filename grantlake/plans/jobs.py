@@ -200,9 +200,10 @@ DASHBOARD_TABLES = ("top_companies", "top_inventors", "top_countries", "yearly_t
 def dashboard_tables(spark: SparkSession, model_root: str, output_root: str) -> DataFrame:
     """Save the six dashboard tables as a published snapshot under ``output_root``."""
     model = read_model(spark, model_root)
-    yearly = analytics.yearly_trends(model)
-    companies = analytics.top_companies(model, 10)
-    inventors = analytics.top_inventors(model, 10)
+    # The key figures are taken from these three again.
+    yearly = small_result(analytics.yearly_trends(model))
+    companies = small_result(analytics.top_companies(model, 10))
+    inventors = small_result(analytics.top_inventors(model, 10))
     tables = {
         "top_companies": companies,
         "top_inventors": inventors,
