@@ -181,15 +181,19 @@ def export_report_csv(spark: SparkSession, results: dict[str, DataFrame], report
 
 
 def report_document_json(results: dict[str, DataFrame], path: str, generated_at: str) -> DataFrame:
-    """Assemble the nested report from standard results and write it as one JSON document."""
-    doc = reports.report_document(
+    """Assemble the nested report from standard results and write it as one JSON document.
+
+    The document is computed once, for the file and for the returned row.
+    """
+    yearly = small_result(results["yearly_trends"])
+    doc = small_result(reports.report_document(
         generated_at,
         results["top_inventors"],
         results["top_companies"],
         results["top_countries"],
-        results["yearly_trends"],
+        yearly,
         results["cte_analysis"],
-    )
+    ))
     write_json_document(doc, path)
     return doc
 

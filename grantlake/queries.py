@@ -40,6 +40,7 @@ from grantlake.plans.load import (
     load_inventors,
     load_patents,
     model_from_feeds,
+    model_with_stored_links,
     quarantine_rejects,
 )
 from grantlake.session import new_run_folder
@@ -400,7 +401,7 @@ def export_report_csv(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def report_document_json(spark: SparkSession, feeds_dir: str, generated_at: str | None = None) -> DataFrame:
     stamp = generated_at or datetime.now(timezone.utc).replace(tzinfo=None).isoformat(timespec="seconds")
-    results = jobs.standard_results(_model(spark, feeds_dir))
+    results = jobs.standard_results(model_with_stored_links(read_feeds(spark, feeds_dir)))
     return jobs.report_document_json(results, f"{new_run_folder(spark, 'report')}/report.json", stamp)
 
 
