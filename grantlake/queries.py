@@ -395,7 +395,7 @@ def export_results_csv(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def export_report_csv(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    model = _model(spark, feeds_dir)
+    model = model_with_stored_links(read_feeds(spark, feeds_dir))
     return jobs.export_report_csv(spark, jobs.standard_results(model), f"{new_run_folder(spark, 'reports')}")
 
 
