@@ -8,11 +8,17 @@ path rather than its length, and it runs until nothing changes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from grantlake.operators.skew import split_join
 from grantlake.session import ensure_checkpoint_dir
 
+#: Share of all edges from which a node's edges are spread over several tasks.
+FREQUENT = 0.01
+
 
 def _saved(pairs: DataFrame) -> tuple[DataFrame, tuple]:
     """Checkpoint ``pairs`` and return it with a digest of the whole edge set."""
@@ -23,20 +29,24 @@ def _saved(pairs: DataFrame) -> tuple[DataFrame, tuple]:
     return kept, (got["n"], got["h"])
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hang every larger neighbour of a node on the smallest member of its neighbourhood."""
-    both = edges.select(F.col("v").alias("u"), F.col("m").alias("w")).union(
-        edges.select(F.col("m").alias("u"), F.col("v").alias("w"))
-    )
-    lowest = both.groupBy("u").agg(F.min("w").alias("low"))
-    larger = both.filter("w > u")
-    return larger.join(lowest, "u").select(F.col("w").alias("v"), F.least("u", "low").alias("m")).distinct()
+def _large_star(edges: DataFrame, often: Sequence) -> DataFrame:
+    """Hang a node on the smallest neighbour of each node it hangs on; every edge has m < v.
 
+    Nodes without a smaller neighbour keep what hangs on them. Such a node may
+    hold most of the edges, so the edges of those in ``often`` are spread over tasks.
+    """
+    lowest = edges.groupBy(F.col("v").alias("m")).agg(F.min("m").alias("low"))
+    hung = split_join(edges, lowest, "m", "left", often)
+    return hung.select("v", F.coalesce("low", "m").alias("m")).distinct()
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hang a node and its smaller neighbours on the smallest of them; every edge has m < v."""
+
+def _small_star(edges: DataFrame, often: Sequence) -> DataFrame:
+    """Hang a node and its smaller neighbours on the smallest of them; every edge has m < v.
+
+    The edges of the nodes in ``often`` are spread over tasks.
+    """
     lowest = edges.groupBy("v").agg(F.min("m").alias("low"))
-    others = edges.join(lowest, "v").filter("m > low").select(F.col("m").alias("v"), F.col("low").alias("m"))
+    others = split_join(edges, lowest, "v", "inner", often).filter("m > low").select(F.col("m").alias("v"), F.col("low").alias("m"))
     return others.union(lowest.select("v", F.col("low").alias("m"))).distinct()
 
 
@@ -53,7 +63,8 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
         ends.filter("_a <> _b").select(F.greatest("_a", "_b").alias("v"), F.least("_a", "_b").alias("m")).distinct()
     )
     while before[0]:
-        pairs, after = _saved(_small_star(_large_star(pairs)))
+        often = pairs.stat.freqItems(["v", "m"], FREQUENT).first()
+        pairs, after = _saved(_small_star(_large_star(pairs, often[1]), often[0]))
         if after == before:
             break
         before = after

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from grantlake.functions.dates import strict_iso_date
-from grantlake.operators.components import connected_components
+from grantlake.operators.components import _large_star, connected_components
 from grantlake.plans.organizations import name_key
 
 
@@ -29,3 +29,13 @@ def test_marks_tell_names_apart_outside_accented_scripts(spark):
 def test_dates_with_a_final_line_break_are_not_dates(spark):
     rows = spark.createDataFrame([("2019-01-02",), ("2019-01-02\n",)], "d string").select(strict_iso_date("d").alias("d"))
     assert [r["d"] is None for r in rows.collect()] == [False, True]
+
+
+def test_edges_of_a_frequent_node_are_spread(spark):
+    """All nodes hang on one: the search must not bring the node's edges together in one task."""
+    star = spark.range(1, 20001).selectExpr("id AS v", "0L AS m").repartition(4).checkpoint()
+    often = star.stat.freqItems(["v", "m"], 0.01).first()
+    hung = _large_star(star, often[1])
+    assert hung.count() == 20000
+    joined = hung._jdf.queryExecution().optimizedPlan().toString()
+    assert often[1] == [0] and "_number" in joined
