@@ -47,13 +47,12 @@ COMPANY_COUNTS = "company_counts"
 INVENTOR_COUNTS = "inventor_counts"
 
 
-def feed_stream(spark: SparkSession, feed: str, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, feed: str, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """One feed folder as a stream in the common row shape, null tokens applied."""
-    raw = (
-        spark.readStream.schema(feed_schema(feed))
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(feed_schema(feed))
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = reader.parquet(folder)
     pid, eid, a, b = _SHAPES[feed]
     shaped = raw.select(
         F.lit(feed).alias("feed"),
@@ -173,7 +172,7 @@ def run_feed_stream(
     sources: dict[str, str],
     store_root: str,
     derived: StreamTables | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = 1,
     checkpoint: str | None = None,
 ) -> None:
     """Process every file now in the ``sources`` folders, then stop.
@@ -181,7 +180,8 @@ def run_feed_stream(
     ``sources`` maps feed names (patent_feed, inventor_feed, assignee_feed) to
     folders. Uses the ``availableNow`` trigger, so a scheduler can rerun it as
     files keep arriving; the checkpoint makes each rerun resume where the last
-    one stopped.
+    one stopped. A micro-batch takes ``max_files_per_trigger`` files of each
+    feed, or with None all that have arrived.
     """
     streams = [feed_stream(spark, feed, folder, max_files_per_trigger) for feed, folder in sources.items()]
     unioned = streams[0]
