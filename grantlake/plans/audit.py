@@ -25,15 +25,19 @@ def unlinked_patents(model: Model) -> DataFrame:
 
 def orphan_links(feeds: Feeds, model: Model) -> DataFrame:
     """Link-feed rows whose present patent id is not a loaded patent, per feed and id."""
-    keys = model.patents.select("patent_id")
+    patents = model.patents.select("patent_id", F.lit(True).alias("loaded"), F.lit(0).alias("inventors"), F.lit(0).alias("assignees"))
 
-    def one(feed: DataFrame, name: str) -> DataFrame:
-        rows = feed.filter(F.col("patent_id").isNotNull()).select("patent_id")
-        # Count per id first (partial aggregation), then test the ids.
-        counts = rows.groupBy("patent_id").agg(F.count(F.lit(1)).alias("row_count"))
-        return counts.join(keys, "patent_id", "left_anti").select(F.lit(name).alias("feed"), "patent_id", "row_count")
+    def named(feed: DataFrame, inventors: int, assignees: int) -> DataFrame:
+        ids = feed.filter(F.col("patent_id").isNotNull())
+        return ids.select("patent_id", F.lit(False).alias("loaded"), F.lit(inventors).alias("inventors"), F.lit(assignees).alias("assignees"))
 
-    return one(feeds.inventors, INVENTOR_FEED).unionByName(one(feeds.assignees, ASSIGNEE_FEED))
+    # One aggregation counts and tests the ids, so a task holds one table of ids and sorts nothing.
+    rows = patents.union(named(feeds.inventors, 1, 0)).union(named(feeds.assignees, 0, 1))
+    counts = rows.groupBy("patent_id").agg(
+        F.max("loaded").alias("loaded"), F.sum("inventors").alias(INVENTOR_FEED), F.sum("assignees").alias(ASSIGNEE_FEED)
+    )
+    orphans = counts.filter("NOT loaded").unpivot("patent_id", [INVENTOR_FEED, ASSIGNEE_FEED], "feed", "row_count")
+    return orphans.filter("row_count > 0").select("feed", "patent_id", "row_count")
 
 
 def conflicting_patent_rows(raw_patent_feed: DataFrame) -> DataFrame:

@@ -48,3 +48,9 @@ def test_leaderboard_reads_names_of_its_winners_only(spark, sf_small):
 def test_leaderboard_ranks_only_the_prefix(spark, sf_small):
     text = plan_text(queries.ranked_inventors(spark, sf_small))
     assert "TakeOrderedAndProject" in text
+
+
+def test_orphan_links_hold_one_table_of_ids_per_task(spark, sf_small):
+    """Joining counted ids with patents took a sort and a table per feed in the same task."""
+    text = plan_text(queries.orphan_links(spark, sf_small))
+    assert "HashAggregate" in text and "Join" not in text and "Sort" not in text
