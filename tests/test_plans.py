@@ -54,3 +54,15 @@ def test_orphan_links_hold_one_table_of_ids_per_task(spark, sf_small):
     """Joining counted ids with patents took a sort and a table per feed in the same task."""
     text = plan_text(queries.orphan_links(spark, sf_small))
     assert "HashAggregate" in text and "Join" not in text and "Sort" not in text
+
+
+def test_links_are_checked_without_sorting_them(spark, sf_small):
+    """Sorting every link by patent spilled when a task held many."""
+    for name in ("load_patent_inventors_table", "load_patent_companies_table"):
+        text = plan_text(getattr(queries, name)(spark, sf_small))
+        assert "ShuffledHashJoin [patent_id" in text and "SortMergeJoin [patent_id" not in text
+
+
+def test_rejects_are_found_without_sorting_rows_by_patent(spark, sf_small):
+    text = plan_text(queries.quarantine_rejects_table(spark, sf_small))
+    assert text.count("ShuffledHashJoin [patent_id") == 2 and "SortMergeJoin [patent_id" not in text
