@@ -40,7 +40,7 @@ from grantlake.plans.load import (
 from grantlake.sinks.csv import csv_header, write_csv_file
 from grantlake.sinks.files import exists
 from grantlake.sinks.json import write_json_document
-from grantlake.sinks.snapshots import current_snapshot, new_snapshot, publish, read_table, small_result, write_counted
+from grantlake.sinks.snapshots import current_snapshot, new_snapshot, publish, read_table, small_result, stored_once, write_counted
 from grantlake.plans.model_sql import with_model
 from grantlake.sources.feeds import ASSIGNEE_FEED, INVENTOR_FEED, PATENT_FEED, read_feeds
 from grantlake.sources.text_feeds import land_text_feeds
@@ -265,12 +265,9 @@ def purge_withdrawn_patents(spark: SparkSession, feeds_dir: str, model_root: str
     A patent is withdrawn if any feed row with its exact id has withdrawn
     '1'. Inventors and companies stay. Purging twice equals purging once.
     """
-    withdrawn = (
-        read_feeds(spark, feeds_dir)
-        .patents.filter(F.col("withdrawn") == "1")
-        .select("patent_id")
-        .distinct()
-    )
+    feed = read_feeds(spark, feeds_dir).patents
+    # Stored, so that Spark sees how few they are and need not shuffle the model's tables to leave them out.
+    withdrawn = stored_once(feed.filter(F.col("withdrawn") == "1").select("patent_id").distinct(), "withdrawn")
     model = read_model(spark, model_root)
     tables = {
         PATENTS: model.patents.join(withdrawn, "patent_id", "left_anti"),

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from grantlake import queries
+from grantlake.plans import jobs
 
 ANALYSES = [
     "top_inventors",
@@ -66,3 +67,12 @@ def test_links_are_checked_without_sorting_them(spark, sf_small):
 def test_rejects_are_found_without_sorting_rows_by_patent(spark, sf_small):
     text = plan_text(queries.quarantine_rejects_table(spark, sf_small))
     assert text.count("ShuffledHashJoin [patent_id") == 2 and "SortMergeJoin [patent_id" not in text
+
+
+def test_purge_reads_the_feed_once(spark, sf_small, tmp_path, monkeypatch):
+    """Each purged table used to search the feed for withdrawn patents again."""
+    jobs.etl_full_load(spark, sf_small, str(tmp_path))
+    plans, write = [], jobs.write_counted
+    monkeypatch.setattr(jobs, "write_counted", lambda df, *args, **kw: plans.append(plan_text(df)) or write(df, *args, **kw))
+    jobs.purge_withdrawn_patents(spark, sf_small, str(tmp_path))
+    assert len(plans) == 6 and not any("withdrawn#" in text for text in plans)
